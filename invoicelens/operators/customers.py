@@ -39,7 +39,7 @@ def customer_metrics(merch_fact: DataFrame, d_customer: DataFrame, d_date: DataF
         F.sum(F.when(is_standard() | is_cancel_status(), F.col("line_value")).otherwise(F.lit(0))).alias("_net"))
     per_customer = per_invoice.groupBy("customer_key").agg(
         F.min("_first").alias("first_order_date"), F.max("_last").alias("last_order_date"),
-        F.count_if(F.col("_order") == 1).alias("frequency_orders"),
+        F.count_if((F.col("_order") == 1) & F.col("invoice_no").isNotNull()).alias("frequency_orders"),
         F.sum("_net").cast(MONEY).alias("monetary_net_value")).filter(F.col("frequency_orders") > 0)
     members = d_customer.filter(F.col("is_identified") == 1).select("customer_key", "customer_id", "customer_label")
     return (per_customer.join(members, "customer_key")
@@ -52,8 +52,12 @@ def rfm_code(r: Column, f: Column, m: Column) -> Column:
     return F.concat(r.cast("string"), f.cast("string"), m.cast("string"))
 
 
-def rfm_scores(metrics: DataFrame) -> DataFrame:
-    """Recency, frequency and monetary scores 1–5 from exact percent-rank bands (ties share a score)."""
+def score_customers(metrics: DataFrame) -> DataFrame:
+    """Customer metrics plus recency, frequency and monetary scores 1–5 and the RFM code.
+
+    Scores are bands of the exact percent rank (ties share a score), computed without
+    gathering all customers into one task.
+    """
     scored = percent_rank_of(metrics, "recency_days", True, "_pr_r")
     scored = percent_rank_of(scored, "frequency_orders", False, "_pr_f")
     scored = percent_rank_of(scored, "monetary_net_value", False, "_pr_m")
@@ -64,6 +68,11 @@ def rfm_scores(metrics: DataFrame) -> DataFrame:
                                                F.col("monetary_score")))
 
 
+def rfm_scores(metrics: DataFrame) -> DataFrame:
+    """Recency, frequency and monetary scores 1–5 from exact percent-rank bands (ties share a score)."""
+    return score_customers(metrics).select(*SCORE_COLUMNS)
+
+
 def segment_expr(r: Column, f: Column, m: Column, orders: Column) -> Column:
     """Customer segment; the first matching rule wins."""
     return (F.when((r >= 4) & (f >= 4) & (m >= 4), F.lit("Champions"))
@@ -75,8 +84,9 @@ def segment_expr(r: Column, f: Column, m: Column, orders: Column) -> Column:
             .otherwise(F.lit("Regular Customers")))
 
 
-def customer_rfm(scores: DataFrame) -> DataFrame:
+def customer_rfm(metrics: DataFrame) -> DataFrame:
     """The RFM view: metrics, scores, code and segment per customer."""
+    scores = score_customers(metrics)
     seg = segment_expr(F.col("recency_score"), F.col("frequency_score"), F.col("monetary_score"),
                        F.col("frequency_orders"))
     return scores.select(*METRIC_COLUMNS, "recency_score", "frequency_score", "monetary_score", "rfm_code",

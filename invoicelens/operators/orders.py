@@ -62,7 +62,7 @@ def order_summary(fact_items: DataFrame, d_customer: DataFrame, d_country: DataF
         F.sum("_disc").cast(MONEY).alias("discount_value"),
         F.sum("_gift").cast(MONEY).alias("gift_voucher_value"),
         F.sum("_ops").cast(MONEY).alias("operational_adjustment_value"),
-        F.coalesce(F.sum("_total"), F.lit(0)).cast(MONEY).alias("total_document_value"),
+        F.sum("_total").cast(MONEY).alias("total_document_value"),
     )
     customers = broadcast_if_small(d_customer.select("customer_key", "customer_id", "customer_label",
                                                      "is_identified"))

@@ -43,8 +43,8 @@ def _measures(grain: DataFrame, keys: list[str]) -> DataFrame:
         F.sum("_paid").cast("bigint").alias("paid_units"),
         F.sum("_zero").cast("bigint").alias("zero_units"),
         F.sum("_cancelled_units").cast("bigint").alias("cancelled_units"),
-        F.count_if(F.col("_completed") == 1).alias("orders"),
-        F.count_if(F.col("_cancel_doc") == 1).alias("cancel_docs"),
+        F.count_if((F.col("_completed") == 1) & F.col("invoice_no").isNotNull()).alias("orders"),
+        F.count_if((F.col("_cancel_doc") == 1) & F.col("invoice_no").isNotNull()).alias("cancel_docs"),
     ).withColumn("net", (F.col("gross") + F.col("impact")).cast(MONEY))
 
 

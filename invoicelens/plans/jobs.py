@@ -279,7 +279,7 @@ def rfm_scores(spark, base):
 
 
 def customer_rfm(spark, base):
-    return customers.customer_rfm(rfm_scores(spark, base))
+    return customers.customer_rfm(customer_metrics(spark, base))
 
 
 def validate_rfm(spark, base):
