@@ -279,7 +279,7 @@ def rfm_scores(spark, base):
 
 
 def customer_rfm(spark, base):
-    return customers.customer_rfm(customer_metrics(spark, base))
+    return _m(spark, base).customer_rfm()
 
 
 def validate_rfm(spark, base):
@@ -303,8 +303,7 @@ def customer_profile(spark, base):
 # Orders
 
 def order_summary(spark, base):
-    m = _m(spark, base)
-    return orders.order_summary(m.fact_items(), m.dim_customer, m.dim_country)
+    return _m(spark, base).order_summary()
 
 
 def validate_order_summary(spark, base):

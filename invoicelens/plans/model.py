@@ -7,13 +7,13 @@ the duplicate ranking and the dimension builds.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.joins import broadcast_if_small
-from ..operators import cleaning, dimensions, fact
+from ..operators import cleaning, customers, dimensions, fact, orders
 from ..session import new_work_dir
 from ..sources.tables import SourceTables
 
@@ -33,6 +33,7 @@ class StarModel:
     dim_date: DataFrame
     fact: DataFrame
     path: str
+    derived: dict = field(default_factory=dict)
 
     @property
     def primary(self) -> DataFrame:
@@ -47,6 +48,22 @@ class StarModel:
     def merchandise_fact(self) -> DataFrame:
         return self.fact_items().filter(F.col("is_merchandise") == 1)
 
+    def _derived(self, name: str, build) -> DataFrame:
+        """A table derived from the model, written next to it on first use and reused after."""
+        if name not in self.derived:
+            self.derived[name] = materialise(build(), f"{self.path}/{name}")
+        return self.derived[name]
+
+    def order_summary(self) -> DataFrame:
+        """The document-level order summary (written once per model)."""
+        return self._derived("order_summary", lambda: orders.order_summary(
+            self.fact_items(), self.dim_customer, self.dim_country))
+
+    def customer_rfm(self) -> DataFrame:
+        """The RFM view of identified customers (written once per model)."""
+        return self._derived("customer_rfm", lambda: customers.customer_rfm(customers.customer_metrics(
+            self.merchandise_fact(), self.dim_customer, self.dim_date)))
+
 
 def build_model(spark: SparkSession, sources: SourceTables, out_dir: str | None = None) -> StarModel:
     """Staging → clean → four dimensions → fact, each written to ``out_dir`` (a fresh folder by default)."""
