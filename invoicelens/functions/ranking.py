@@ -108,26 +108,12 @@ def percent_rank_of(df: DataFrame, value: str, descending: bool, out: str) -> Da
     hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
     key = F.col(value).desc() if descending else F.col(value).asc()
     before = cumulative_before(hist, [key], "_cnt", "_before")
-    n = hist.agg(F.sum("_cnt").alias("_n"))
-    ranked = before.crossJoin(F.broadcast(n)).select(
-        value,
-        F.when(F.col("_n") <= 1, F.lit(0.0))
-        .otherwise(F.col("_before").cast("double") / (F.col("_n") - 1).cast("double")).alias(out))
+    n = hist.agg(F.sum("_cnt")).first()[0] or 0
+    pr = F.lit(0.0) if n <= 1 else F.col("_before").cast("double") / F.lit(float(n - 1))
+    ranked = before.select(value, pr.alias(out))
     return df.join(ranked, value, "left")
 
 
 def band_score(pr: Column, bands: int = 5) -> Column:
     """Score 1..bands from a percent rank: min(bands, floor(pr * bands) + 1)."""
     return F.least(F.lit(bands), F.floor(pr * F.lit(float(bands))) + F.lit(1)).cast("int")
-
-
-def kth_smallest(hist: DataFrame, value: str, count: str, ks: DataFrame) -> DataFrame:
-    """For each 1-based position ``k`` in ``ks`` (column ``k``), the value at that position.
-
-    ``hist`` holds distinct values with their multiplicity. Exact and distributed.
-    """
-    before = cumulative_before(hist, [F.col(value).asc()], count, "_before")
-    return before.join(
-        F.broadcast(ks),
-        (F.col("k") > F.col("_before")) & (F.col("k") <= F.col("_before") + F.col(count)),
-        "inner").select("k", value)

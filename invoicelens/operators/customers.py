@@ -18,9 +18,9 @@ SCORE_COLUMNS = ["customer_key", "customer_id", "customer_label", "recency_days"
                  "monetary_net_value", "recency_score", "frequency_score", "monetary_score", "rfm_code"]
 
 
-def reference_date(d_date: DataFrame) -> DataFrame:
-    """One row: the day after the last calendar day, the 'today' of recency."""
-    return d_date.agg(F.date_add(F.max("full_date"), 1).alias("reference_date"))
+def reference_date(d_date: DataFrame):
+    """The day after the last calendar day, the 'today' of recency (a date, or None for an empty calendar)."""
+    return d_date.agg(F.date_add(F.max("full_date"), 1)).first()[0]
 
 
 def customer_metrics(merch_fact: DataFrame, d_customer: DataFrame, d_date: DataFrame) -> DataFrame:
@@ -42,9 +42,9 @@ def customer_metrics(merch_fact: DataFrame, d_customer: DataFrame, d_date: DataF
         F.count_if((F.col("_order") == 1) & F.col("invoice_no").isNotNull()).alias("frequency_orders"),
         F.sum("_net").cast(MONEY).alias("monetary_net_value")).filter(F.col("frequency_orders") > 0)
     members = d_customer.filter(F.col("is_identified") == 1).select("customer_key", "customer_id", "customer_label")
+    today = F.lit(reference_date(d_date)).cast("date")
     return (per_customer.join(members, "customer_key")
-            .crossJoin(F.broadcast(reference_date(d_date)))
-            .withColumn("recency_days", F.datediff("reference_date", "last_order_date").cast("int"))
+            .withColumn("recency_days", F.datediff(today, "last_order_date").cast("int"))
             .select(*METRIC_COLUMNS))
 
 

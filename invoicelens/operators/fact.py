@@ -29,22 +29,21 @@ def keyed_lines(clean: DataFrame, d_item: DataFrame, d_customer: DataFrame, d_co
     count shows they are small. The hot "no customer" key never enters a shuffle.
     """
     rows = primary(clean).filter(F.col("invoice_datetime").isNotNull())
-    span = d_date.agg(F.min("full_date").alias("_lo"), F.max("full_date").alias("_hi"))
-    rows = (rows.crossJoin(F.broadcast(span))
-            .filter(F.to_date("invoice_datetime").between(F.col("_lo"), F.col("_hi")))
-            .drop("_lo", "_hi"))
+    lo, hi = d_date.agg(F.min("full_date"), F.max("full_date")).first()
+    rows = rows.filter(F.to_date("invoice_datetime").between(F.lit(lo), F.lit(hi)))
     items = broadcast_if_small(d_item.select("stock_code", "item_key"))
     countries = broadcast_if_small(d_country.select(fold("source_country").alias("_k"), "country_key"))
     customers = broadcast_if_small(
         d_customer.filter(F.col("customer_id").isNotNull()).select("customer_id", "customer_key"))
-    unknown_key = d_customer.filter(F.col("customer_id").isNull()).select(
-        F.min("customer_key").alias("_unknown_key"))
+    unknown_key = d_customer.filter(F.col("customer_id").isNull()).agg(F.min("customer_key")).first()[0]
 
     rows = rows.join(items, "stock_code", "inner")
     rows = rows.withColumn("_k", fold("country")).join(countries, "_k", "inner")
     known = rows.filter(F.col("customer_id").isNotNull()).join(customers, "customer_id", "inner")
-    unknown = (rows.filter(F.col("customer_id").isNull()).crossJoin(F.broadcast(unknown_key))
-               .withColumnRenamed("_unknown_key", "customer_key"))
+    unknown = rows.filter(F.col("customer_id").isNull()).withColumn(
+        "customer_key", F.lit(unknown_key).cast("bigint"))
+    if unknown_key is None:
+        unknown = unknown.filter(F.lit(False))
     both = known.unionByName(unknown.select(*known.columns))
     return both.select(
         "source_row_id", "invoice_no", "invoice_datetime",
@@ -60,8 +59,12 @@ def keyed_lines(clean: DataFrame, d_item: DataFrame, d_customer: DataFrame, d_co
 def fact_transactions(clean: DataFrame, d_item: DataFrame, d_customer: DataFrame,
                       d_country: DataFrame, d_date: DataFrame) -> DataFrame:
     """Line-grain fact; transaction_key numbers the rows 1, 2, … in source_row_id order."""
-    lines = keyed_lines(clean, d_item, d_customer, d_country, d_date)
-    return assign_positions(lines, [F.col("source_row_id").asc()], "transaction_key").select(*FACT_COLUMNS)
+    return number_lines(keyed_lines(clean, d_item, d_customer, d_country, d_date))
+
+
+def number_lines(keyed: DataFrame) -> DataFrame:
+    """Keyed lines with transaction_key = 1, 2, … in source_row_id order, in fact column order."""
+    return assign_positions(keyed, [F.col("source_row_id").asc()], "transaction_key").select(*FACT_COLUMNS)
 
 
 def validate_fact(fact: DataFrame) -> DataFrame:

@@ -172,26 +172,31 @@ def exact_median(values: DataFrame, col: str) -> DataFrame:
     distributed running counts, so no task ever holds all values.
     """
     hist = values.groupBy(col).agg(F.count(F.lit(1)).alias("_cnt"))
-    n = hist.agg(F.sum("_cnt").alias("_n"))
-    ks = n.filter(F.col("_n") > 0).select(
-        F.explode(F.array_distinct(F.array(((F.col("_n") + 1) / 2).cast("bigint"),
-                                           (F.col("_n") / 2).cast("bigint") + 1))).alias("k"))
+    n = hist.agg(F.sum("_cnt")).first()[0] or 0
     before = cumulative_before(hist, [F.col(col).asc()], "_cnt", "_before")
-    picked = before.join(F.broadcast(ks), (F.col("k") > F.col("_before")) &
-                         (F.col("k") <= F.col("_before") + F.col("_cnt")))
+
+    def holds(k: int):
+        return (F.col("_before") < F.lit(k)) & (F.col("_before") + F.col("_cnt") >= F.lit(k))
+
+    # Positions (n + 1) div 2 and n div 2 + 1: the same position for an odd count.
+    picked = before.filter(holds((n + 1) // 2) | holds(n // 2 + 1))
     return picked.agg(F.avg(col).alias("median"))
 
 
 def order_value_stats(merch_fact: DataFrame) -> DataFrame:
     orders = paid_order_values(merch_fact)
-    stats = orders.agg(F.count(F.lit(1)).alias("standard_sales_orders"),
-                       F.round(F.avg("order_value"), 2).cast("decimal(38,2)").alias("mean_order_value"),
-                       F.min("order_value").cast(MONEY).alias("minimum_order_value"),
-                       F.max("order_value").cast(MONEY).alias("maximum_order_value"))
-    med = exact_median(orders, "order_value").select(
-        F.round(F.col("median"), 2).cast("decimal(38,2)").alias("median_order_value"))
-    return stats.crossJoin(med).select("standard_sales_orders", "mean_order_value", "median_order_value",
-                                       "minimum_order_value", "maximum_order_value")
+    med = exact_median(orders, "order_value")
+    # One pass over the order values plus the one-row median, combined by a single aggregation.
+    value_type, median_type = orders.schema["order_value"].dataType, med.schema["median"].dataType
+    rows = (orders.select(F.lit(True).alias("_order"), "order_value", F.lit(None).cast(median_type).alias("median"))
+            .unionByName(med.select(F.lit(False).alias("_order"), F.lit(None).cast(value_type).alias("order_value"),
+                                    "median")))
+    return rows.agg(
+        F.count_if("_order").alias("standard_sales_orders"),
+        F.round(F.avg("order_value"), 2).cast("decimal(38,2)").alias("mean_order_value"),
+        F.round(F.max("median"), 2).cast("decimal(38,2)").alias("median_order_value"),
+        F.min("order_value").cast(MONEY).alias("minimum_order_value"),
+        F.max("order_value").cast(MONEY).alias("maximum_order_value"))
 
 
 def country_performance(merch_fact: DataFrame, d_country: DataFrame) -> DataFrame:

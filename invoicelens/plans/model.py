@@ -14,16 +14,10 @@ from pyspark.sql import functions as F
 
 from ..functions.joins import broadcast_if_small
 from ..operators import cleaning, customers, dimensions, fact, orders
-from ..session import new_work_dir
+from ..session import materialise, new_work_dir
 from ..sources.tables import SourceTables
 
 
-def materialise(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` (overwrite, so a rerun after a stop gives the same table) and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 @dataclass
 class StarModel:
     clean: DataFrame
@@ -68,14 +62,15 @@ class StarModel:
 def build_model(spark: SparkSession, sources: SourceTables, out_dir: str | None = None) -> StarModel:
     """Staging → clean → four dimensions → fact, each written to ``out_dir`` (a fresh folder by default)."""
     base = out_dir or new_work_dir(spark, "model")
-    clean = materialise(cleaning.clean_transactions(sources.retail_lines, sources.code_categories),
+    clean = materialise(cleaning.clean_transactions(sources.retail_lines, sources.code_categories,
+                                                    f"{base}/work"),
                         f"{base}/clean_transactions")
     d_item = materialise(dimensions.dim_item(clean), f"{base}/dim_item")
     d_customer = materialise(dimensions.dim_customer(clean), f"{base}/dim_customer")
     d_country = materialise(dimensions.dim_country(clean, sources.country_aliases), f"{base}/dim_country")
     d_date = materialise(dimensions.dim_date(clean), f"{base}/dim_date")
-    f = materialise(fact.fact_transactions(clean, d_item, d_customer, d_country, d_date),
-                    f"{base}/fact_transactions")
+    keyed = materialise(fact.keyed_lines(clean, d_item, d_customer, d_country, d_date), f"{base}/work/keyed_lines")
+    f = materialise(fact.number_lines(keyed), f"{base}/fact_transactions")
     return StarModel(clean, d_item, d_customer, d_country, d_date, f, base)
 
 

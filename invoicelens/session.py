@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -63,3 +63,22 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     elif path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialise(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` as Parquet (overwrite, so a rerun after a stop gives the same table) and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the cluster runs at once.
+
+    A large input already arrives in many splits and is returned unchanged (no
+    shuffle); a small one held in a few file blocks would otherwise keep all but a
+    few cores idle during the per-row typing that follows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..session import spread_scan
+
 BUSINESS_COLUMNS = [
     "invoice_no_raw", "stock_code_raw", "description_raw", "quantity_raw",
     "invoice_date_raw", "unit_price_raw", "customer_id_raw", "country_raw",
@@ -35,7 +37,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_staging(spark: SparkSession, base_dir: str) -> DataFrame:
     """The staging table (one row per loaded extract line), columns in declared order."""
-    return read_table(spark, base_dir, "retail_lines").select(*STAGING_COLUMNS)
+    return spread_scan(read_table(spark, base_dir, "retail_lines").select(*STAGING_COLUMNS))
 
 
 @dataclass
