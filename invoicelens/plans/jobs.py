@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import cleaning, customers, dimensions, fact, orders, quality, reconcile, sales
+from ..operators import approximate, cleaning, customers, dimensions, fact, orders, quality, reconcile, sales
+from ..session import new_work_dir
 from ..sources import staging as staging_ops
-from ..sources.tables import read_staging, read_table
+from ..sources.tables import SourceTables, read_staging, read_table
+from . import model as model_plans
+from . import publish
 from .model import StarModel, model_for
 
 
@@ -147,6 +150,18 @@ def zero_price_rows_by_treatment(spark, base):
 
 # Star schema
 
+def build_star_schema(spark, base, out_dir: str | None = None):
+    """The verified whole-model job; returns the written fact table.
+
+    Writes under ``out_dir`` (a fresh folder under the checkpoint root by default) and
+    lets later jobs of the same application reuse the verified model.
+    """
+    target = out_dir or new_work_dir(spark, "star")
+    built = model_plans.build_star_schema(spark, SourceTables.load(spark, base), target)
+    model_plans.remember_model(spark, base, built)
+    return built.fact
+
+
 def dim_item(spark, base):
     return _m(spark, base).dim_item
 
@@ -267,6 +282,32 @@ def active_products(spark, base):
     return sales.active_products(_m(spark, base).merchandise_fact())
 
 
+def publish_analysis_tables(spark, base, out_dir: str | None = None):
+    """Write every analysis table for reporting tools; one row per table written."""
+    target = out_dir or new_work_dir(spark, "published")
+    return publish.publish_analysis_tables(spark, _m(spark, base), target)
+
+
+# Approximate analyses
+
+def approx_monthly_customers(spark, base):
+    m = _m(spark, base)
+    return approximate.approx_monthly_customers(m.merchandise_fact(), m.dim_customer)
+
+
+def approx_order_value_quantiles(spark, base):
+    return approximate.approx_order_value_quantiles(_m(spark, base).merchandise_fact())
+
+
+def approx_top_products(spark, base):
+    m = _m(spark, base)
+    return approximate.approx_top_products(m.merchandise_fact(), m.dim_item)
+
+
+def approx_rfm_scores(spark, base):
+    return approximate.approx_rfm_scores(customer_metrics(spark, base))
+
+
 # Customers
 
 def customer_metrics(spark, base):

@@ -86,9 +86,53 @@ def open_model(spark: SparkSession, path: str) -> StarModel:
 _MODELS: dict[tuple[str, str], StarModel] = {}
 
 
+def _model_key(spark: SparkSession, base_dir: str) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, base_dir.rstrip("/")
+
+
 def model_for(spark: SparkSession, base_dir: str) -> StarModel:
     """The model of the tables in ``base_dir``, built once per Spark application."""
-    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"))
+    key = _model_key(spark, base_dir)
     if key not in _MODELS:
         _MODELS[key] = build_model(spark, SourceTables.load(spark, base_dir))
     return _MODELS[key]
+
+
+def remember_model(spark: SparkSession, base_dir: str, model: StarModel) -> None:
+    """Let later jobs of this application reuse a model built and verified by a job."""
+    _MODELS.setdefault(_model_key(spark, base_dir), model)
+
+
+class ModelCheckFailed(RuntimeError):
+    """A constraint of the star schema or the clean-to-fact reconciliation failed."""
+
+
+def verify_model(model: StarModel) -> None:
+    """Run the constraint report and the clean-to-fact reconciliation; raise on any failure.
+
+    Both checks are aggregations over the written tables (a few small result rows come
+    back to the driver), so verification costs scans, not a rebuild.
+    """
+    from ..operators import reconcile
+
+    broken = (fact.check_constraints(model.dim_item, model.dim_customer, model.dim_country,
+                                     model.dim_date, model.fact)
+              .filter(F.col("violations") > 0).collect())
+    recon = reconcile.reconcile_clean_fact(model.clean, model.fact).first()
+    problems = [f"{r['constraint_name']}: {r['violations']} violating rows" for r in broken]
+    if recon["reconciliation_status"] != "PASS":
+        problems.append(f"clean-to-fact reconciliation: {recon.asDict()}")
+    if problems:
+        raise ModelCheckFailed("star schema checks failed: " + "; ".join(problems))
+
+
+def build_star_schema(spark: SparkSession, sources: SourceTables, out_dir: str) -> StarModel:
+    """The whole model job: write the clean layer, four dimensions and the fact, then verify.
+
+    Every table is written with overwrite into ``out_dir``, so a rerun after a stop
+    replaces partial output and yields the same tables. The run fails when a constraint
+    is violated or the clean layer and the fact do not reconcile.
+    """
+    model = build_model(spark, sources, out_dir)
+    verify_model(model)
+    return model
