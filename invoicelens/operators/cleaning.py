@@ -52,16 +52,20 @@ HOT_GROUP_ROWS = 1_000_000
 
 
 def clean_transactions(staging: DataFrame, code_categories: DataFrame, work_dir: str | None = None) -> DataFrame:
-    """One row per staging row; repeated lines are ranked and flagged, never removed.
+    """One row per staging row; repeated lines are ranked and flagged, never removed."""
+    lines = with_duplicate_keys(classified_lines(staging, code_categories))
+    return rank_copies(lines, work_dir or new_work_dir(staging.sparkSession, "clean"))
+
+
+def rank_copies(lines: DataFrame, work: str) -> DataFrame:
+    """Clean columns plus the rank of each line among its copies (by source_row_id).
 
     Lines are counted per group of the eight business columns once, and only the
-    groups holding more than one row are written (to ``work_dir``, a fresh folder under
-    the checkpoint root by default). Single rows then take rank 1 through a join with
-    that table, and only rows of repeated groups are shuffled and sorted. A group with
-    more than ``HOT_GROUP_ROWS`` rows is ranked across many range partitions.
+    groups holding more than one row are written (to ``work``). Single rows then take
+    rank 1 through a join with that table, and only rows of repeated groups are
+    shuffled and sorted. A group with more than ``HOT_GROUP_ROWS`` rows is ranked
+    across many range partitions.
     """
-    lines = with_duplicate_keys(classified_lines(staging, code_categories))
-    work = work_dir or new_work_dir(staging.sparkSession, "clean")
     repeated = materialise(
         lines.groupBy(*DUPLICATE_KEYS).agg(F.count(F.lit(1)).alias("_copies")).filter(F.col("_copies") > 1),
         f"{work}/repeated_groups")

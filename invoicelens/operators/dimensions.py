@@ -84,6 +84,11 @@ def dim_date(clean: DataFrame) -> DataFrame:
     """
     span = primary(clean).agg(F.min(F.to_date("invoice_datetime")).alias("lo"),
                               F.max(F.to_date("invoice_datetime")).alias("hi"))
+    return calendar(span)
+
+
+def calendar(span: DataFrame) -> DataFrame:
+    """Every day from ``lo`` to ``hi`` of a one-row span table, with the calendar attributes."""
     days = span.filter(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi", F.expr("interval 1 day"))).alias("d"))
     return days.select(*date_attributes(F.col("d")))
