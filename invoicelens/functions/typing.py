@@ -31,13 +31,16 @@ def typed_price(raw: Column | str) -> Column:
 def typed_datetime(raw: Column | str) -> Column:
     """Local invoice time as ``timestamp_ntz``; NULL for text that is not a real time."""
     t = trimmed(raw)
+    # Text that matched the pattern splits on '.', ' ' and ':' into exactly its five
+    # fields: one split instead of one regular-expression match per field.
+    fields = F.split(t, "[.: ]")
 
     def part(i: int) -> Column:
-        return F.regexp_extract(t, DATETIME_PATTERN, i).try_cast("int")
+        return fields.getItem(i).try_cast("int")
 
     return F.when(
         t.rlike(DATETIME_PATTERN),
-        F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), F.lit(0)),
+        F.try_make_timestamp_ntz(part(2), part(1), part(0), part(3), part(4), F.lit(0)),
     )
 
 

@@ -52,9 +52,15 @@ HOT_GROUP_ROWS = 1_000_000
 
 
 def clean_transactions(staging: DataFrame, code_categories: DataFrame, work_dir: str | None = None) -> DataFrame:
-    """One row per staging row; repeated lines are ranked and flagged, never removed."""
-    lines = with_duplicate_keys(classified_lines(staging, code_categories))
-    return rank_copies(lines, work_dir or new_work_dir(staging.sparkSession, "clean"))
+    """One row per staging row; repeated lines are ranked and flagged, never removed.
+
+    The typed and classified lines are written once (to ``work_dir``, a fresh folder
+    under the checkpoint root by default) and read twice: the count of copies scans only
+    the eight key columns of that columnar table, and the staging text is parsed once.
+    """
+    work = work_dir or new_work_dir(staging.sparkSession, "clean")
+    lines = materialise(with_duplicate_keys(classified_lines(staging, code_categories)), f"{work}/typed_lines")
+    return rank_copies(lines, work)
 
 
 def rank_copies(lines: DataFrame, work: str) -> DataFrame:
