@@ -18,14 +18,19 @@ def _strip_comments(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--")).strip()
 
 
-def oracle_sql_for(name: str) -> str:
-    body = _strip_comments((SQL_DIR / f"{name}.sql").read_text())
+def with_shared(body: str) -> str:
+    """A final SELECT over the shared star-schema CTEs, as one statement."""
+    body = _strip_comments(body)
     if body.upper().startswith("WITH "):
         return body
     shared = _strip_comments((SQL_DIR / f"{SHARED}.sql").read_text())
     return f"WITH {shared}\n{body}"
 
 
+def oracle_sql_for(name: str) -> str:
+    return with_shared((SQL_DIR / f"{name}.sql").read_text())
+
+
 def _load() -> dict[str, str]:
     return {p.stem: oracle_sql_for(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem != SHARED}
 

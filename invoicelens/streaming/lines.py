@@ -175,3 +175,30 @@ def start_clean_lines(lines: DataFrame, code_categories: DataFrame, sink: str, c
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+# DuckDB SQL stating what the streams hold once every line has arrived, over the clean
+# layer (``clean``), merchandise fact (``mf``) and calendar (``d_date``) of the shared
+# star-schema statements: the primary clean lines, and the monthly merchandise measures.
+STREAMED_CLEAN_LINES_SQL = """
+SELECT source_row_id, invoice_no, stock_code, description, quantity, invoice_datetime, unit_price, customer_id,
+       country, line_value, CASE WHEN is_cancel THEN 1 ELSE 0 END AS is_cancellation,
+       CASE WHEN customer_id IS NOT NULL THEN 1 ELSE 0 END AS has_customer, quantity_movement, transaction_status,
+       transaction_category
+FROM clean
+WHERE duplicate_rank = 1
+"""
+
+STREAMED_MONTHLY_SALES_SQL = """
+SELECT year_month_label, gross AS gross_merchandise_sales, impact AS merchandise_cancellation_impact,
+       gross + impact AS net_merchandise_sales, orders AS completed_orders,
+       round(gross / nullif(orders, 0), 2) AS average_order_value,
+       round(abs(impact) * 100 / nullif(gross, 0), 2) AS cancellation_value_rate_pct
+FROM (
+    SELECT d.year_month_label,
+           sum(CASE WHEN transaction_status = 'Standard Transaction' THEN line_value ELSE 0 END) AS gross,
+           sum(CASE WHEN transaction_status = 'Cancellation' THEN line_value ELSE 0 END) AS impact,
+           count(DISTINCT CASE WHEN transaction_status = 'Standard Transaction' AND line_value > 0
+                               THEN invoice_no END) AS orders
+    FROM mf JOIN d_date d USING (date_key) GROUP BY 1) m
+"""
