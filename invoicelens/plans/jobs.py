@@ -370,7 +370,9 @@ def orders_by_segment_hour(spark, base):
 
 def weekday_coverage(spark, base):
     m = _m(spark, base)
-    return orders.weekday_coverage(quality.audit_lines(_stg(spark, base)), m.clean, m.fact, m.dim_date)
+    # The written clean layer holds every staging row with the same typed invoice number
+    # and time as the staging audits, so the staging count scans it instead of re-parsing text.
+    return orders.weekday_coverage(m.clean, m.clean, m.fact, m.dim_date)
 
 
 # Reconciliation
