@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import new_work_dir
 from .common import read_table
 from .repeated_windows import remove_repeated_windows
+from .web_archives import convert_archives, mark_revisits, read_warc, write_warc
 
 
 def repeated_window_removal(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,3 +22,19 @@ def repeated_window_removal(spark: SparkSession, folder: str) -> DataFrame:
         F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["length"]).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, archives: DataFrame, id_header: str) -> DataFrame:
+    """Convert ARC files of web pages to WARC files, read those back and list the pages.
+
+    ``id_header`` names the HTTP header field that holds a page's number.
+    """
+    number = F.col("headers")[id_header.lower()].cast("long")
+    folder = f"{new_work_dir(spark, 'warc')}/files"
+    write_warc(mark_revisits(convert_archives(archives), number), folder)
+    records = read_warc(spark, folder).where(F.col("record_type").isin("response", "revisit")).select(
+        "record_id", "record_type", "refers_to", "payload_bytes", "payload_digest", number.alias("page_id"))
+    kept = records.where("record_type = 'response'").select(
+        F.col("record_id").alias("refers_to"), F.col("page_id").alias("kept_page"))
+    return records.join(kept, "refers_to", "left").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", F.col("kept_page").alias("refers_to"))
