@@ -207,19 +207,21 @@ def fit_line_field(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
     return _fit(stacked[:, 1:], stacked[:, 0], np.array([len(x) for x in lines]), targets, shares)
 
 
-def quality_scores(docs: DataFrame, field: LineField, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """Score each document from 0 to 1: (doc_id, score), one row per input row.
+def quality_scores(docs: DataFrame, field: LineField, text: str = "text") -> DataFrame:
+    """Add ``score`` to the columns of ``docs``: 0 to 1, higher for likelier good documents.
 
-    NULL text counts as empty; an empty text is one empty line. Other columns are ignored.
+    NULL text counts as empty; an empty text is one empty line. A column of that name is
+    replaced; other columns only pass through.
     """
+    columns = [c for c in docs.columns if c != "score"]
+    kinds = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in columns)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in text_slices(batch, "body"):
+            for first, texts in text_slices(batch, text):
                 features, sizes, counts = line_features(texts)
                 good, _ = marginals(field.evidence(features), counts, field.follow)
                 means = _document_means(good, sizes, counts)
-                yield pa.record_batch({
-                    "doc_id": batch.column("doc_id").slice(first, len(texts)),
-                    "score": pa.array(1 / (1 + np.exp(-(field.slope * (means - 0.5) + field.offset))))})
-    body = F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("body")
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), body).mapInArrow(score, "doc_id long, score double")
+                scores = pa.array(1 / (1 + np.exp(-(field.slope * (means - 0.5) + field.offset))))
+                yield batch.slice(first, len(texts)).append_column("score", scores)
+    return docs.select(*columns).mapInArrow(score, f"{kinds}, score double")
