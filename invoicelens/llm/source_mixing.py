@@ -3,7 +3,7 @@
 Each source gets a budget of words. Whole epochs come first: as often as its documents fit
 the budget, all are taken. The rest is filled by a weighted sample: every document draws an
 exponential key scaled by its quality weight, keys are sorted within the source, and the
-prefix of documents that fills the rest is taken once more.
+prefix of documents that fits the rest is taken once more, and one that fills the gap.
 
 The sort is spread: keys fall into cells, sums per cell give each cell its offset, and only
 documents of one cell are ordered by one task. What is decided is one last key per source,
@@ -71,8 +71,8 @@ def mix_sources(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sou
     Returns the rows of ``docs`` with one more column ``mix``, a struct of size (words),
     source_size, target (both of the source) and copies; a column of that name is replaced.
     ``quality`` weighs documents within their source; by default it is the share of
-    characters that aren't punctuation. Each source's taken words differ from its target by
-    half a document at most.
+    characters that aren't punctuation. Each source's taken words stay below its target by
+    less than the smallest document that isn't taken again.
 
     NULL text has no words. Documents without a source form one source. Rows that repeat
     id and text share their fate. An empty table gives no rows.
@@ -101,11 +101,19 @@ def mix_sources(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sou
             .select("source_key", "rest", "at.cell", "at.before"))
     reached = F.col("before") + F.sum("size").over(Window.partitionBy("source_key", "cell").orderBy("key"))
     last = (drawn.join(edge, ["source_key", "cell"]).withColumn("reached", reached)
-            .groupBy("source_key", "cell").agg(F.max(F.when(F.col("reached") - F.col("size") / 2 <= F.col("rest"),
-                                                            F.col("key"))).alias("last_key")))
-    plan = written(plan.join(last, "source_key", "left")
-                   .select("source_key", "source_size", "target", "epochs", "cell", "last_key"), "mix-plan")
-    again = (_cell(F.col("mix.key")) < F.col("cell")) | (F.col("mix.key") <= F.col("last_key"))
+            .groupBy("source_key", "cell", "before", "rest")
+            .agg(F.max(F.when(F.col("reached") <= F.col("rest"), F.struct("key", "reached"))).alias("last"))
+            .select("source_key", "cell", F.col("last.key").alias("last_key"),
+                    (F.col("rest") - F.coalesce("last.reached", "before")).alias("gap")))
+    taken = (_cell(F.col("key")) < F.col("cell")) | (F.col("key") <= F.coalesce("last_key", F.lit(-1.0)))
+    # The next document is too large for what is left; the best fit among the others fills it.
+    filler = (drawn.drop("cell").join(last, "source_key").where(~taken & (F.col("size") > 0) & (F.col("size") <= F.col("gap")))
+              .groupBy("source_key").agg(F.max(F.struct("size", -F.col("key"))).alias("best"))
+              .select("source_key", (-F.col("best.col2")).alias("filler_key")))
+    plan = written(plan.join(last, "source_key", "left").join(filler, "source_key", "left")
+                   .select("source_key", "source_size", "target", "epochs", "cell", "last_key", "filler_key"), "mix-plan")
+    key = F.col("mix.key")
+    again = (_cell(key) < F.col("cell")) | (key <= F.col("last_key")) | (key == F.col("filler_key"))
     copies = F.col("epochs") + F.coalesce(again, F.lit(False)).cast("long")
     return (marked.join(plan, "source_key")
             .withColumn("mix", F.struct("mix.size", "source_size", "target", copies.alias("copies")))

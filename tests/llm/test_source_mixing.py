@@ -39,7 +39,7 @@ def test_mix(spark):
     expected = direct_targets(sizes)
     for r in got:
         assert r.source_size == sizes[r.source] and abs(r.target - expected[r.source]) < 1e-6
-    assert all(abs(taken[s] - expected[s]) <= 31 for s in sizes)
+    assert all(0 <= expected[s] - taken[s] + 1e-6 < 4 for s in sizes)
     again = mix_sources(docs.repartition(5)).select("doc_id", "source", "mix.*").collect()
     assert sorted(map(str, again)) == sorted(map(str, got))
 
