@@ -5,12 +5,14 @@
    the first filled bin in an order of its own (optimal densification).
 2. Documents with equal shingle sets are one class, represented by its smallest id.
 3. Bands of six bins form the buckets. In each bucket every member is paired with one
-   centre only, so a bucket of n members gives n - 1 pairs. Pairs whose 256 bins agree
-   enough are confirmed on the full sets, and confirmed links give first components.
+   centre only, so a bucket of n members gives n - 1 pairs. A document meets the smallest
+   of its centres first, and the others only if that leaves them in different components.
+   Pairs whose 256 bins agree enough are confirmed on the full sets.
 4. A star may miss a link between two members that are both unlike the centre. Buckets
    that still hold several components are therefore searched again: members of different
-   components with similar bins are paired and confirmed too. Buckets beyond a size are
-   cut into tiles, so a task holds a bounded number of members and none is left out.
+   components with similar bins meet in one task, which compares their full sets and
+   returns links only. Buckets beyond a size are cut into tiles, so a task holds a bounded
+   number of members and none is left out.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import mix64, written
+from .common import mix64, ranges, written
 from .components import connected_components
 from .shingles import shingle_sets, text_slices
 
@@ -30,6 +32,7 @@ BINS = 256
 BAND_ROWS = 6
 BANDS = 30
 TILE = 4000
+TILE_SHINGLES = 4_000_000
 CENTRE_SHARE = 500
 # Filled bins are tried in this order, one order for each empty bin.
 ORDERS = np.argsort(mix64(np.arange(1, BINS * BINS + 1, dtype=np.uint64)).reshape(BINS, BINS), axis=1)
@@ -96,6 +99,15 @@ def _agreeing(pairs: DataFrame, prints: DataFrame, least: int) -> DataFrame:
             .select("a", "b", "bins_a", "bins_b").mapInArrow(run, "a long, b long"))
 
 
+def _common(own: np.ndarray, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many of each text's shingles are in the set ``own``."""
+    if not len(own):
+        return np.zeros(len(bounds) - 1, dtype=np.int64)
+    at = np.minimum(np.searchsorted(own, hashes), len(own) - 1)
+    hits = np.concatenate(([0], np.cumsum(own[at] == hashes)))
+    return hits[bounds[1:]] - hits[bounds[:-1]]
+
+
 def _confirm(words: int, percent: int):
     def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         """Members whose set is similar enough to that of the centre, the row without a member id."""
@@ -106,10 +118,8 @@ def _confirm(words: int, percent: int):
         for batch in table.to_batches():
             for first, texts in text_slices(batch, "body"):
                 hashes, bounds = shingle_sets(texts, words)
-                at = np.minimum(np.searchsorted(own, hashes), len(own) - 1)
-                shared = np.concatenate(([0], np.cumsum(own[at] == hashes)))
-                both = shared[bounds[1:]] - shared[bounds[:-1]]
-                linked.append(100 * both >= percent * (np.diff(bounds) + len(own) - both))
+                both = _common(own, hashes, bounds)
+                linked.append((both > 0) & (100 * both >= percent * (np.diff(bounds) + len(own) - both)))
         found = ids[np.concatenate(linked) & (ids != ids[centre])]
         return pa.table({"a": pa.array(found, pa.int64()), "b": pa.array(np.full(len(found), ids[centre]), pa.int64())})
     return run
@@ -130,25 +140,68 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
 
 def _across(least: int):
     def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        """Pairs of one tile from different components whose bins agree often enough."""
-        ids, component = table["doc_id"].to_numpy(), table["component"].to_numpy()
+        """Documents of one tile with those of other components whose bins agree often enough."""
+        ids, component, part = (table[c].to_numpy() for c in ("doc_id", "component", "part"))
         bins = np.frombuffer(b"".join(table["bins"].to_pylist()), dtype=np.uint8).reshape(-1, BINS)
-        low, high = table["low"].to_numpy(), table["high"].to_numpy()
-        same_tile = low[0] == high[0]
-        part = table["part"].to_numpy()
+        bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+        band = np.argmax(bands[0] == key[0].as_py())
+        _, group, sizes = np.unique(component, return_inverse=True, return_counts=True)
+        # Of two components one isn't the largest, so its members need not search.
+        search = group != np.argmax(sizes)
+        partners, met = {}, np.zeros(len(ids), dtype=bool)
+        for i in np.flatnonzero(search):
+            rest = (component != component[i]) & (~search | (ids > ids[i]))
+            if key[1] != key[2]:
+                rest &= part != part[i]
+            rest = np.flatnonzero(rest)
+            near = rest[(bins[rest] == bins[i]).sum(axis=1) >= least]
+            # A pair that shares several buckets counts in the first one.
+            near = near[np.argmax(bands[near] == bands[i], axis=1) == band] if len(near) else near
+            if len(near):
+                partners[i] = ids[near]
+                met[near] = met[i] = True
+        at = np.flatnonzero(met)
+        cell = table["cell"][0].as_py()
+        return pa.table({"cell": pa.array(np.full(len(at), cell), pa.int64()), "doc_id": pa.array(ids[at], pa.int64()),
+                         "partners": pa.array([partners.get(i) for i in at], pa.list_(pa.int64()))})
+    return run
+
+
+def _confirm_cell(words: int, percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        """Links between documents of one cell and their partners in it."""
+        hashes, sizes = [], []
+        for batch in table.to_batches():
+            for _, texts in text_slices(batch, "body"):
+                found, bounds = shingle_sets(texts, words)
+                hashes.append(found)
+                sizes.append(np.diff(bounds))
+        hashes, sizes = np.concatenate(hashes), np.concatenate(sizes)
+        starts = np.cumsum(sizes) - sizes
+        ids = table["doc_id"].to_numpy()
+        order = np.argsort(ids)
         a, b = [], []
-        for i in range(len(ids)):
-            rest = np.flatnonzero((component != component[i])
-                                  & ((ids > ids[i]) if same_tile else ((part[i] == low[0]) & (part == high[0]))))
-            if len(rest):
-                near = rest[(bins[rest] == bins[i]).sum(axis=1) >= least]
-                a.append(ids[near])
-                b.append(np.full(len(near), ids[i]))
+        for i, partners in enumerate(table["partners"]):
+            if not partners.is_valid:
+                continue
+            own = hashes[starts[i]:starts[i] + sizes[i]]
+            others = order[np.searchsorted(ids, partners.values.to_numpy(), sorter=order)]
+            for some in np.split(others, range(CENTRE_SHARE, len(others), CENTRE_SHARE)):
+                both = _common(own, hashes[ranges(starts[some], sizes[some])], np.concatenate(([0], np.cumsum(sizes[some]))))
+                linked = some[(both > 0) & (100 * both >= percent * (sizes[some] + len(own) - both))]
+                a.append(ids[linked])
+                b.append(np.full(len(linked), ids[i]))
         a, b = (np.concatenate(x) if x else np.zeros(0, dtype=np.int64) for x in (a, b))
-        return pa.table({"a": pa.array(np.maximum(a, b), pa.int64()), "b": pa.array(np.minimum(a, b), pa.int64())})
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
     return run
 
 
+def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of buckets with the component that the links put them in."""
+    found = connected_components(links).withColumnRenamed("node", "doc_id")
+    return members.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
+
 def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                           words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by similar sets of word shingles.
@@ -178,25 +231,32 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
     heads = named.join(copies.where("a = b").select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi")
     heads = heads.dropDuplicates(["doc_id"])
 
-    members = heads.select(F.explode("bands").alias("bucket"), "doc_id")
+    members = heads.select(F.explode("bands").alias("bucket"), "doc_id", "n_shingles")
     buckets = (members.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"),
-                                             F.count(F.lit(1)).alias("size")).where("centre < last"))
-    shared = written(members.join(buckets.select("bucket", "centre", "size"), "bucket"), "shared-buckets")
-    stars = shared.where("doc_id <> centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
-    links = written(_confirmed(_agreeing(stars, heads, least), texts, words, percent), "links")
-
-    first = connected_components(links)
-    labelled = (shared.join(first.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                .withColumn("component", F.coalesce("component", "doc_id")))
+                                             F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("volume"))
+               .where("centre < last").drop("last"))
+    shared = written(members.drop("n_shingles").join(buckets, "bucket"), "shared-buckets")
+    pair = [F.col("doc_id").alias("a"), F.col("centre").alias("b")]
+    # Most members of a group share the smallest centre, so one pair each joins them.
+    nearest = shared.where("doc_id <> centre").groupBy("doc_id").agg(F.min("centre").alias("centre")).select(*pair)
+    links = written(_confirmed(_agreeing(nearest, heads, least), texts, words, percent), "links")
+    labelled = _labelled(shared, links)
+    centres = labelled.where("doc_id = centre").select("bucket", F.col("component").alias("of_centre"))
+    stars = labelled.join(centres, "bucket").where("component <> of_centre").select(*pair).distinct()
+    links = links.union(written(_confirmed(_agreeing(stars, heads, least), texts, words, percent), "further-links"))
+
+    labelled = _labelled(shared, links)
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    tiles = F.ceil(F.col("size") / TILE).cast("int")
+    tiles = F.ceil(F.greatest(F.col("size") / TILE, F.col("volume") / TILE_SHINGLES)).cast("int")
     part = F.pmod(F.xxhash64("doc_id", "bucket"), tiles).cast("int")
     open_ = (labelled.join(mixed.select("bucket"), "bucket").withColumn("part", part)
              .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-             .select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-                     "part", "doc_id", "component").join(heads.select("doc_id", "bins"), "doc_id"))
-    missed = open_.groupBy("bucket", "low", "high").applyInArrow(_across(least), "a long, b long").distinct()
-    more = _confirmed(missed, texts, words, percent)
+             .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+             .select("bucket", "low", "high", F.xxhash64("bucket", "low", "high").alias("cell"), "part", "doc_id", "component")
+             .join(heads.select("doc_id", "bins", "bands"), "doc_id"))
+    met = open_.groupBy("bucket", "low", "high").applyInArrow(_across(least), "cell long, doc_id long, partners array<long>")
+    more = (met.join(texts, "doc_id").groupBy("cell")
+            .applyInArrow(_confirm_cell(words, percent), "a long, b long"))
 
     groups = connected_components(links.union(more).union(copies))
     component = F.coalesce(F.col("component"), F.col("doc_id"))

@@ -63,6 +63,13 @@ def test_odd_rows(spark):
     assert [tuple(r) for r in got] == [(4, 4, True), (5, 4, False), (5, 4, False), (None, None, True)]
 
 
+def test_an_id_with_and_without_text(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(7, text), (7, None), (8, text + " end"), (9, ""), (6, text + " other")]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in got.collect()} == {6: 6, 7: 6, 8: 6, 9: 9}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(300).selectExpr("(id * 7919) % 10007 as a", "((id + 1) * 7919) % 10007 as b")
     got = connected_components(links)
