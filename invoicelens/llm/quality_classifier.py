@@ -174,7 +174,8 @@ def fit_line_field(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
     ``labels`` holds doc_id and the label column; rows without either are left out, and the
     smaller label counts where a document has both. The sample is chosen by a hash of the
     id, so it is the same in every run. Only line measures of the sample reach the driver.
-    Without labelled documents of both classes there is nothing to learn: ValueError.
+    Without labelled documents of both classes there is nothing to learn: all documents
+    then score alike, 0 if the only label is 0 and 1 otherwise.
     """
     named = (labels.select(F.col("doc_id").alias("id"), F.col(label).cast("int").alias("label"))
              .where("id is not null and label in (0, 1)").groupBy("id").agg(F.min("label").alias("label")))
@@ -198,9 +199,10 @@ def fit_line_field(docs: DataFrame, labels: DataFrame, text: str = "text", doc_i
             .mapInArrow(measure, "id long, label int, lines binary").collect())
     rows.sort(key=lambda r: (r.id, bytes(r.lines)))
     targets = np.array([r.label for r in rows])
-    if len(set(targets)) < 2:
-        raise ValueError("labelled documents of both classes are needed")
     width = 1 + line_features([b""])[0].shape[1]
+    if len(set(targets)) < 2:
+        same = np.zeros(width - 1)
+        return LineField(same, same + 1, np.zeros(width), np.zeros((2, 2)), 0.0, -50.0 if 0 in targets else 50.0)
     lines = [np.frombuffer(r.lines, dtype=np.float32).reshape(-1, width) for r in rows]
     stacked = np.concatenate(lines).astype(np.float64)
     shares = [totals[k] / max(1, (targets == k).sum()) for k in (0, 1)]

@@ -5,7 +5,6 @@ import math
 import random
 
 import numpy as np
-import pytest
 
 from invoicelens.llm.quality_classifier import fit_line_field, marginals, quality_scores
 
@@ -50,5 +49,6 @@ def test_held_out_accuracy_and_odd_rows(spark):
     odd = spark.createDataFrame([(1, None), (1, ""), (None, "\n\n"), (2, "a " * 400000)], "doc_id long, text string")
     assert all(0 <= r.score <= 1 for r in quality_scores(odd, field).collect())
     assert quality_scores(odd.limit(0), field).count() == 0
-    with pytest.raises(ValueError):
-        fit_line_field(docs, labels.where("quality = 1"))
+    for one_label, expected in ((labels.where("quality = 1"), 1), (labels.where("quality = 0"), 0), (labels.limit(0), 1)):
+        same = quality_scores(docs.limit(5), fit_line_field(docs, one_label)).collect()
+        assert all(abs(r.score - expected) < 1e-9 for r in same)
