@@ -32,6 +32,7 @@ from .common import groups_for, mix64, ranges
 GRAM = 32
 BLOCK_BYTES = 8 << 20
 BUCKET_BYTES = 64 << 20
+WINDOW_BUCKETS = 5  # Windows weigh up to five times as much as runs.
 SLICE = 1 << 18
 PLACE_BITS = np.uint64(20)
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -199,7 +200,7 @@ def _sort_runs(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     return _as_table(rows)
 
 
-def _send_windows(depth: int, buckets: int):
+def _send_windows(depth: int, buckets: int, window_buckets: int):
     def send(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
             return _as_table([])
@@ -218,14 +219,14 @@ def _send_windows(depth: int, buckets: int):
         gram = np.repeat(grams[unsure] >> np.uint64(48), counts[unsure]).astype(np.uint16)
         hashes = windows[at]
         del windows
-        by_hash = np.lexsort((at, gram, hashes, hashes % np.uint64(buckets)))
+        by_hash = np.lexsort((at, gram, hashes, hashes % np.uint64(window_buckets)))
         at, gram, hashes = at[by_hash], gram[by_hash], hashes[by_hash]
         new = np.ones(len(at), dtype=bool)
         new[1:] = (hashes[1:] != hashes[:-1]) | (gram[1:] != gram[:-1])
         known_starts = np.concatenate((starts[covered], at[~new])).astype(np.uint32)
         known_counts = np.concatenate((counts[covered], np.ones((~new).sum(), dtype=np.int64))).astype(np.uint32)
         at, gram, hashes = at[new], gram[new], hashes[new]
-        rows = _messages((hashes % np.uint64(buckets)).astype(np.int64), number,
+        rows = _messages((hashes % np.uint64(window_buckets)).astype(np.int64), number,
                          [hashes, gram, at.astype(np.uint32), block.id_at(at)])
         # What is settled goes on to the last step unread, under a destination of its own.
         return _as_table([*rows, (-1 - number, number, _planes(known_starts, known_counts))])
@@ -298,7 +299,8 @@ def remove_repeated_windows(docs: DataFrame, text: str = "text", doc_id: str = "
     by_block = texts.groupBy("block")
     runs = by_block.applyInArrow(_send_runs(depth, buckets), MESSAGE)
     known = runs.groupBy("dest").applyInArrow(_sort_runs, MESSAGE)
-    windows = by_block.cogroup(known.groupBy("block")).applyInArrow(_send_windows(depth, buckets), MESSAGE)
+    windows = by_block.cogroup(known.groupBy("block")).applyInArrow(
+        _send_windows(depth, buckets, WINDOW_BUCKETS * buckets), MESSAGE)
     found = windows.groupBy("dest").applyInArrow(_sort_windows, MESSAGE)
     return by_block.cogroup(found.groupBy("block")).applyInArrow(
         _cut(depth), "doc_id long, n_bytes long, removed array<struct<start:long,length:long>>, kept binary")
