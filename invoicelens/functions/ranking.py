@@ -18,15 +18,6 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 
-# Tables up to this many rows are ordered by a single task (checked with a bounded
-# count first); larger ones take the range-partitioned path.
-SINGLE_TASK_ROWS = 1_000_000
-
-
-def _is_small(df: DataFrame, limit: int = SINGLE_TASK_ROWS) -> bool:
-    return df.limit(limit + 1).count() <= limit
-
-
 def _num_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
@@ -43,10 +34,6 @@ def cumulative_before(df: DataFrame, order: list, weight: str | None, out: str)
     """
     cols = _sort_cols(order)
     w_val = F.col(weight) if weight else F.lit(1)
-    if _is_small(df):
-        # Bounded table (checked above): one ordered window is cheaper than range partitioning.
-        w = Window.orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out, F.coalesce(F.sum(w_val.cast("bigint")).over(w), F.lit(0)).cast("bigint"))
     checkpoint_root(df.sparkSession)
     ranged = (df.repartitionByRange(_num_partitions(df), *cols)
               .withColumn("_pid", F.spark_partition_id())
@@ -78,9 +65,6 @@ def rank_within_groups(df: DataFrame, keys: list[str], order: str, out: str) ->
     compare equal), but a group holding a large share of all rows is cut into many range
     partitions instead of being sorted by one task.
     """
-    if _is_small(df):
-        # Bounded table (checked above): a plain partitioned window suffices.
-        return df.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(order)).cast("int"))
     checkpoint_root(df.sparkSession)
     sort_cols = [F.col(k) for k in keys] + [F.col(order)]
     ranged = df.repartitionByRange(_num_partitions(df), *sort_cols).withColumn("_pid", F.spark_partition_id())

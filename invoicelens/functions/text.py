@@ -2,54 +2,30 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accented Latin letters (Latin-1 Supplement and Latin Extended-A) and the plain
-# letter each one compares equal to when accents are ignored.
-ACCENTED = (
-    "ÀÁÂÃÄÅàáâãäåĀāĂăĄą"
-    "ÇçĆćĈĉĊċČč"
-    "ĎďĐđ"
-    "ÈÉÊËèéêëĒēĔĕĖėĘęĚě"
-    "ĜĝĞğĠġĢģ"
-    "ĤĥĦħ"
-    "ÌÍÎÏìíîïĨĩĪīĬĭĮįİı"
-    "Ĵĵ"
-    "Ķķ"
-    "ĹĺĻļĽľĿŀŁł"
-    "ÑñŃńŅņŇň"
-    "ÒÓÔÕÖØòóôõöøŌōŎŏŐő"
-    "ŔŕŖŗŘř"
-    "ŚśŜŝŞşŠš"
-    "ŢţŤťŦŧ"
-    "ÙÚÛÜùúûüŨũŪūŬŭŮůŰűŲų"
-    "Ŵŵ"
-    "ÝýÿŶŷŸ"
-    "ŹźŻżŽž"
-)
-PLAIN = (
-    "AAAAAAaaaaaaAaAaAa"
-    "CcCcCcCcCc"
-    "DdDd"
-    "EEEEeeeeEeEeEeEeEe"
-    "GgGgGgGg"
-    "HhHh"
-    "IIIIiiiiIiIiIiIiIi"
-    "Jj"
-    "Kk"
-    "LlLlLlLlLl"
-    "NnNnNnNn"
-    "OOOOOOooooooOoOoOo"
-    "RrRrRr"
-    "SsSsSsSs"
-    "TtTtTt"
-    "UUUUuuuuUuUuUuUuUuUu"
-    "Ww"
-    "YyyYyY"
-    "ZzZzZz"
-)
-assert len(ACCENTED) == len(PLAIN)
+# Letters with a stroke (and two more) that Unicode doesn't take apart, and their plain letters.
+STROKED = "ĐđĦħŁłØøŦŧıĿŀ"
+UNSTROKED = "DdHhLlOoTtiLl"
+
+
+def _accented_letters() -> tuple[str, str]:
+    """Letters that Unicode writes as a plain letter and accents, and those plain letters."""
+    accented, plain = [], []
+    for letter in map(chr, range(0xC0, 0x10000)):
+        parts = unicodedata.normalize("NFD", letter)
+        if len(parts) > 1 and all(map(unicodedata.combining, parts[1:])):
+            accented.append(letter)
+            plain.append(parts[0])
+    return "".join(accented), "".join(plain)
+
+
+ACCENTED, PLAIN = _accented_letters()
+# Accents that stand on their own; translate() drops what has no counterpart.
+ACCENTS = "".join(map(chr, range(0x300, 0x370)))
 
 
 def fold(col: Column | str) -> Column:
@@ -60,7 +36,7 @@ def fold(col: Column | str) -> Column:
     binary string type, so Spark can use hash aggregation and hash joins.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.translate(c, ACCENTED, PLAIN))
+    return F.lower(F.translate(c, STROKED + ACCENTED + ACCENTS, UNSTROKED + PLAIN))
 
 
 def trimmed(col: Column | str) -> Column:

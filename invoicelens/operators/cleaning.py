@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.joins import broadcast_if_small
 from ..functions.ranking import rank_within_groups
 from ..functions.rules import (CANCELLATION, MERCHANDISE, STANDARD, category_expr, category_rules,
                                movement_expr, status_expr)
@@ -46,11 +45,6 @@ def with_duplicate_keys(df: DataFrame) -> DataFrame:
     return df.withColumn("_k_description", fold("description")).withColumn("_k_country", fold("country"))
 
 
-# A group of copies up to this many rows is numbered by one task (its sort spills to
-# disk if needed); larger groups are cut across range partitions.
-HOT_GROUP_ROWS = 1_000_000
-
-
 def clean_transactions(staging: DataFrame, code_categories: DataFrame, work_dir: str | None = None) -> DataFrame:
     """One row per staging row; repeated lines are ranked and flagged, never removed.
 
@@ -69,26 +63,17 @@ def rank_copies(lines: DataFrame, work: str) -> DataFrame:
     Lines are counted per group of the eight business columns once, and only the
     groups holding more than one row are written (to ``work``). Single rows then take
     rank 1 through a join with that table, and only rows of repeated groups are
-    shuffled and sorted. A group with more than ``HOT_GROUP_ROWS`` rows is ranked
-    across many range partitions.
+    shuffled and sorted, in range partitions that split large groups.
     """
     repeated = materialise(
         lines.groupBy(*DUPLICATE_KEYS).agg(F.count(F.lit(1)).alias("_copies")).filter(F.col("_copies") > 1),
         f"{work}/repeated_groups")
-    has_hot = repeated.filter(F.col("_copies") > HOT_GROUP_ROWS).limit(1).count() > 0
-    groups = broadcast_if_small(repeated)
-    cond = [lines[k].eqNullSafe(groups[k]) for k in DUPLICATE_KEYS]
-    tagged = lines.join(groups, cond, "left").select(lines["*"], groups["_copies"])
+    cond = [lines[k].eqNullSafe(repeated[k]) for k in DUPLICATE_KEYS]
+    tagged = lines.join(repeated, cond, "left").select(lines["*"], repeated["_copies"])
     singles = tagged.filter(F.col("_copies").isNull()).withColumn("duplicate_rank", F.lit(1))
-    # Window partitions group NULL keys together, matching the NULL-safe comparison above.
-    by_group = Window.partitionBy(*DUPLICATE_KEYS).orderBy("source_row_id")
-    copies = (tagged.filter(F.col("_copies") <= HOT_GROUP_ROWS)
-              .withColumn("duplicate_rank", F.row_number().over(by_group)))
+    copies = rank_within_groups(tagged.filter(F.col("_copies").isNotNull()), DUPLICATE_KEYS,
+                                "source_row_id", "duplicate_rank")
     ranked = singles.unionByName(copies)
-    if has_hot:
-        hot = rank_within_groups(tagged.filter(F.col("_copies") > HOT_GROUP_ROWS), DUPLICATE_KEYS,
-                                 "source_row_id", "duplicate_rank")
-        ranked = ranked.unionByName(hot.select(*singles.columns))
     return ranked.select(
         *CLEAN_COLUMNS,
         F.col("duplicate_rank").cast("int").alias("duplicate_rank"),

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import broadcast_if_small
 from ..functions.ranking import assign_positions
 from ..functions.text import fold
 from .cleaning import primary
@@ -25,16 +24,15 @@ def keyed_lines(clean: DataFrame, d_item: DataFrame, d_customer: DataFrame, d_co
 
     The calendar key is computed from the date itself (the calendar covers every day
     between the first and last primary date), rows without a customer take the
-    unidentified member without a join, and the other dimensions are broadcast when a
-    count shows they are small. The hot "no customer" key never enters a shuffle.
+    unidentified member without a join and Spark broadcasts the other
+    dimensions while they are small. The hot "no customer" key never enters a shuffle.
     """
     rows = primary(clean).filter(F.col("invoice_datetime").isNotNull())
     lo, hi = d_date.agg(F.min("full_date"), F.max("full_date")).first()
     rows = rows.filter(F.to_date("invoice_datetime").between(F.lit(lo), F.lit(hi)))
-    items = broadcast_if_small(d_item.select("stock_code", "item_key"))
-    countries = broadcast_if_small(d_country.select(fold("source_country").alias("_k"), "country_key"))
-    customers = broadcast_if_small(
-        d_customer.filter(F.col("customer_id").isNotNull()).select("customer_id", "customer_key"))
+    items = d_item.select("stock_code", "item_key")
+    countries = d_country.select(fold("source_country").alias("_k"), "country_key")
+    customers = d_customer.filter(F.col("customer_id").isNotNull()).select("customer_id", "customer_key")
     unknown_key = d_customer.filter(F.col("customer_id").isNull()).agg(F.min("customer_key")).first()[0]
 
     rows = rows.join(items, "stock_code", "inner")
@@ -50,9 +48,9 @@ def keyed_lines(clean: DataFrame, d_item: DataFrame, d_customer: DataFrame, d_co
         F.hour("invoice_datetime").cast("int").alias("invoice_hour"),
         F.date_format("invoice_datetime", "yyyyMMdd").cast("int").alias("date_key"),
         "item_key", "customer_key", "country_key",
-        F.col("quantity").cast("int").alias("quantity"),
+        F.col("quantity").try_cast("int").alias("quantity"),
         "unit_price",
-        (F.col("quantity") * F.col("unit_price")).cast("decimal(18,4)").alias("line_value"),
+        (F.col("quantity") * F.col("unit_price")).try_cast("decimal(18,4)").alias("line_value"),
         "transaction_status", "quantity_movement", "is_cancellation")
 
 
@@ -62,11 +60,34 @@ def fact_transactions(clean: DataFrame, d_item: DataFrame, d_customer: DataFrame
     return number_lines(keyed_lines(clean, d_item, d_customer, d_country, d_date))
 
 
+def excluded_lines(clean: DataFrame, fact: DataFrame) -> DataFrame:
+    """Primary clean rows that the fact leaves out: source_row_id, line_value and the reason."""
+    reason = (F.when(F.col("invoice_datetime").isNull(), F.lit("no invoice time"))
+              .when(F.col("stock_code").isNull(), F.lit("no stock code"))
+              .when(F.col("country").isNull(), F.lit("no country"))
+              .otherwise(F.lit("no dimension member")))
+    return (primary(clean).join(fact.select("source_row_id"), "source_row_id", "left_anti")
+            .select("source_row_id", "line_value", reason.alias("reason")))
+
+
 def number_lines(keyed: DataFrame) -> DataFrame:
     """Keyed lines with transaction_key = 1, 2, … in source_row_id order, in fact column order."""
     return assign_positions(keyed, [F.col("source_row_id").asc()], "transaction_key").select(*FACT_COLUMNS)
 
 
+def coverage_check(clean: DataFrame, fact: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Whether fact and exclusions together hold each primary clean row once, and all its value."""
+    def side(df: DataFrame, is_clean: int) -> DataFrame:
+        return df.select("source_row_id", F.lit(is_clean).alias("_clean"), F.lit(1 - is_clean).alias("_kept"),
+                         F.coalesce(F.col("line_value").cast("decimal(38,4)") * F.lit(2 * is_clean - 1),
+                                    F.lit(0)).alias("_value"))
+    rows = side(primary(clean), 1).unionByName(side(fact, 0)).unionByName(side(excluded, 0))
+    each = rows.groupBy("source_row_id").agg(F.sum("_clean").alias("_clean"), F.sum("_kept").alias("_kept"),
+                                             F.sum("_value").alias("_value"))
+    return each.agg(F.count_if((F.col("_clean") != 1) | (F.col("_kept") != 1)).alias("misplaced_rows"),
+                    F.coalesce(F.sum("_value"), F.lit(0)).alias("unexplained_value"))
+
+
 def validate_fact(fact: DataFrame) -> DataFrame:
     return fact.agg(
         F.count(F.lit(1)).alias("fact_rows"),

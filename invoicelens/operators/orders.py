@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.joins import broadcast_if_small
 from ..functions.measures import is_cancel_status, is_standard
 from ..functions.rules import ADJUSTMENT, CANCELLATION, DISCOUNT, GIFT_VOUCHER, MERCHANDISE, SHIPPING, STANDARD
 
@@ -64,9 +63,8 @@ def order_summary(fact_items: DataFrame, d_customer: DataFrame, d_country: DataF
         F.sum("_ops").cast(MONEY).alias("operational_adjustment_value"),
         F.sum("_total").cast(MONEY).alias("total_document_value"),
     )
-    customers = broadcast_if_small(d_customer.select("customer_key", "customer_id", "customer_label",
-                                                     "is_identified"))
-    countries = broadcast_if_small(d_country.select("country_key", "country_name", "is_domestic"))
+    customers = d_customer.select("customer_key", "customer_id", "customer_label", "is_identified")
+    countries = d_country.select("country_key", "country_name", "is_domestic")
     return (docs.join(customers, "customer_key", "left").join(countries, "country_key", "left")
             .withColumn("invoice_hour", F.hour("invoice_datetime").cast("int"))
             .withColumnRenamed("transaction_status", "document_status")
@@ -126,7 +124,7 @@ def orders_by_hour(summary: DataFrame) -> DataFrame:
 
 def orders_by_weekday_hour(summary: DataFrame, d_date: DataFrame) -> DataFrame:
     """Weekday × hour grid of order counts; ``is_busiest`` marks the top cell(s) (≤ 168 cells)."""
-    days = broadcast_if_small(d_date.select("date_key", "day_of_week_number", "day_name"))
+    days = d_date.select("date_key", "day_of_week_number", "day_name")
     grid = (standard_orders(summary).join(days, "date_key")
             .groupBy("day_of_week_number", "day_name", "invoice_hour")
             .agg(F.count_distinct("invoice_no").alias("orders")))
@@ -136,7 +134,7 @@ def orders_by_weekday_hour(summary: DataFrame, d_date: DataFrame) -> DataFrame:
 
 
 def orders_by_segment_hour(summary: DataFrame, d_date: DataFrame, rfm: DataFrame) -> DataFrame:
-    days = broadcast_if_small(d_date.select("date_key", "day_of_week_number"))
+    days = d_date.select("date_key", "day_of_week_number")
     segments = rfm.select("customer_key", "customer_segment")
     rows = (standard_orders(summary).join(days, "date_key").join(segments, "customer_key", "left")
             .withColumn("customer_segment", F.coalesce("customer_segment", F.lit("Unsegmented"))))
@@ -168,7 +166,7 @@ def weekday_coverage(typed_staging: DataFrame, clean: DataFrame, fact: DataFrame
                                 "staging_documents")
     cln = _documents_by_weekday(clean.filter(F.col("is_primary_record") == 1), F.to_date("invoice_datetime"),
                                 F.col("invoice_no"), "clean_documents")
-    days = broadcast_if_small(d_date.select("date_key", "full_date"))
+    days = d_date.select("date_key", "full_date")
     fct = _documents_by_weekday(fact.join(days, "date_key"), F.col("full_date"), F.col("invoice_no"),
                                 "fact_documents")
     out = weekday_names(spark)

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.joins import broadcast_if_small
 from ..functions.measures import is_cancel_status, is_standard, ratio
 from ..functions.ranking import cumulative_before
 
@@ -20,9 +19,13 @@ MONEY = "decimal(38,4)"
 
 
 def _invoice_grain(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per (keys, invoice): the sums every merchandise measure is built from."""
-    std = is_standard()
-    cancel = is_cancel_status()
+    """Per (keys, invoice): the sums every merchandise measure is built from.
+
+    Other rows count as nothing, but keep their invoice and month in the result.
+    """
+    merchandise = F.col("is_merchandise") == 1
+    std = is_standard() & merchandise
+    cancel = is_cancel_status() & merchandise
     lv = F.col("line_value")
     return rows.groupBy(*keys, "invoice_no").agg(
         F.sum(F.when(std, lv).otherwise(F.lit(0))).alias("_gross"),
@@ -48,9 +51,9 @@ def _measures(grain: DataFrame, keys: list[str]) -> DataFrame:
     ).withColumn("net", (F.col("gross") + F.col("impact")).cast(MONEY))
 
 
-def sales_kpis(merch_fact: DataFrame) -> DataFrame:
-    """One row of headline merchandise KPIs over the fact (merchandise rows only)."""
-    m = _measures(_invoice_grain(merch_fact, []), [])
+def sales_kpis(fact_items: DataFrame) -> DataFrame:
+    """One row of headline merchandise KPIs: 0 without merchandise, NULL for an empty fact."""
+    m = _measures(_invoice_grain(fact_items, []), [])
     return m.select(
         F.col("gross").alias("gross_merchandise_sales"),
         F.col("impact").alias("merchandise_cancellation_impact"),
@@ -81,8 +84,8 @@ def month_label(ts: str = "invoice_datetime") -> F.Column:
     return F.date_format(ts, "yyyy-MM")
 
 
-def monthly_measures(merch_fact: DataFrame) -> DataFrame:
-    rows = merch_fact.withColumn("year_month_label", month_label())
+def monthly_measures(fact_items: DataFrame) -> DataFrame:
+    rows = fact_items.withColumn("year_month_label", month_label())
     m = _measures(_invoice_grain(rows, ["year_month_label"]), ["year_month_label"])
     return m.select(
         "year_month_label",
@@ -95,10 +98,10 @@ def monthly_measures(merch_fact: DataFrame) -> DataFrame:
     )
 
 
-def monthly_trend(merch_fact: DataFrame, d_date: DataFrame) -> DataFrame:
+def monthly_trend(fact_items: DataFrame, d_date: DataFrame) -> DataFrame:
     """Merchandise measures per calendar month with fact rows, labelled Partial or Complete."""
     coverage = F.broadcast(period_coverage(d_date).select("year_month_label", "period_coverage"))
-    return (monthly_measures(merch_fact).join(coverage, "year_month_label", "left")
+    return (monthly_measures(fact_items).join(coverage, "year_month_label", "left")
             .orderBy("year_month_label"))
 
 
@@ -122,7 +125,7 @@ def product_performance(merch_fact: DataFrame, d_item: DataFrame) -> DataFrame:
     """Sales, units and cancellations of every merchandise product with fact rows."""
     m = _measures(_invoice_grain(merch_fact, ["item_key"]), ["item_key"])
     items = d_item.select("item_key", "stock_code", "item_description")
-    return m.join(broadcast_if_small(items), "item_key").select(
+    return m.join(items, "item_key").select(
         "stock_code", "item_description",
         F.col("gross").alias("gross_merchandise_sales"),
         F.col("impact").alias("cancellation_impact"),
@@ -152,7 +155,7 @@ def product_lines(fact: DataFrame, d_item: DataFrame, d_customer: DataFrame, d_c
     lines = fact.join(F.broadcast(items), "item_key")
     customers = d_customer.select("customer_key", "customer_label")
     countries = d_country.select("country_key", "country_name")
-    out = (lines.join(customers, "customer_key", "left").join(broadcast_if_small(countries), "country_key", "left"))
+    out = (lines.join(customers, "customer_key", "left").join(countries, "country_key", "left"))
     return out.select("source_row_id", "stock_code", "item_description", "invoice_no", "invoice_datetime",
                       "transaction_status", "quantity", "unit_price", "line_value", "customer_label",
                       "country_name") \
@@ -193,7 +196,7 @@ def order_value_stats(merch_fact: DataFrame) -> DataFrame:
                                     "median")))
     return rows.agg(
         F.count_if("_order").alias("standard_sales_orders"),
-        F.round(F.avg("order_value"), 2).cast("decimal(38,2)").alias("mean_order_value"),
+        ratio(F.sum("order_value"), F.count("order_value")).alias("mean_order_value"),
         F.round(F.max("median"), 2).cast("decimal(38,2)").alias("median_order_value"),
         F.min("order_value").cast(MONEY).alias("minimum_order_value"),
         F.max("order_value").cast(MONEY).alias("maximum_order_value"))
@@ -201,7 +204,7 @@ def order_value_stats(merch_fact: DataFrame) -> DataFrame:
 
 def country_performance(merch_fact: DataFrame, d_country: DataFrame) -> DataFrame:
     """Merchandise measures per display country with market type and share of net sales."""
-    countries = broadcast_if_small(d_country.select("country_key", "country_name", "is_domestic"))
+    countries = d_country.select("country_key", "country_name", "is_domestic")
     rows = merch_fact.join(countries, "country_key")
     keys = ["country_name", "is_domestic"]
     m = _measures(_invoice_grain(rows, keys), keys)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import approximate, cleaning, customers, dimensions, fact, orders, quality, reconcile, sales
-from ..session import new_work_dir
+from ..session import materialise, new_work_dir
 from ..sources import staging as staging_ops
 from ..sources.tables import SourceTables, read_staging, read_table
 from . import model as model_plans
@@ -38,9 +38,14 @@ def staging_load_summary(spark: SparkSession, base: str) -> DataFrame:
     return quality.staging_load_summary(_stg(spark, base))
 
 
-def resolve_extract_reloads(spark: SparkSession, base: str) -> DataFrame:
-    """Staging rows of the latest load of each extract file."""
-    return staging_ops.resolve_extract_reloads(_stg(spark, base))
+def resolve_extract_reloads(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the staging rows of the latest load of each extract file as a table of their own.
+
+    The table in ``out_dir`` (a fresh folder by default) is replaced as a whole, so a run
+    after a stop holds no file twice.
+    """
+    target = out_dir or f"{new_work_dir(spark, 'resolved')}/retail_lines"
+    return materialise(staging_ops.resolve_extract_reloads(_stg(spark, base)), target)
 
 
 def manifest_reconciliation(spark: SparkSession, base: str) -> DataFrame:
@@ -110,8 +115,10 @@ def type_conversion_checks(spark, base):
     return quality.type_conversion_checks(_stg(spark, base))
 
 
-def invalid_staging_rows(spark, base):
-    return cleaning.invalid_staging_rows(_stg(spark, base))
+def invalid_staging_rows(spark, base, out_dir: str | None = None):
+    """Write the quarantine table; the rows stay in staging and in the clean layer as well."""
+    target = out_dir or f"{new_work_dir(spark, 'quarantine')}/invalid_staging_rows"
+    return materialise(cleaning.invalid_staging_rows(_stg(spark, base)), target)
 
 
 # Clean layer
@@ -230,12 +237,12 @@ def check_constraints(spark, base):
 # Sales analysis
 
 def sales_kpis(spark, base):
-    return sales.sales_kpis(_m(spark, base).merchandise_fact())
+    return sales.sales_kpis(_m(spark, base).fact_items())
 
 
 def monthly_trend(spark, base):
     m = _m(spark, base)
-    return sales.monthly_trend(m.merchandise_fact(), m.dim_date)
+    return sales.monthly_trend(m.fact_items(), m.dim_date)
 
 
 def period_coverage(spark, base):
@@ -283,9 +290,10 @@ def active_products(spark, base):
 
 
 def publish_analysis_tables(spark, base, out_dir: str | None = None):
-    """Write every analysis table for reporting tools; one row per table written."""
+    """Build the model anew and write every analysis table from it; one row per table written."""
     target = out_dir or new_work_dir(spark, "published")
-    return publish.publish_analysis_tables(spark, _m(spark, base), target)
+    model = model_plans.build_model(spark, SourceTables.load(spark, base))
+    return publish.publish_analysis_tables(spark, model_plans.remember_model(spark, base, model), target)
 
 
 # Approximate analyses

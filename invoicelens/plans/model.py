@@ -12,8 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.joins import broadcast_if_small
-from ..operators import cleaning, customers, dimensions, fact, orders
+from ..operators import cleaning, customers, dimensions, fact, orders, reconcile
 from ..session import materialise, new_work_dir
 from ..sources.tables import SourceTables
 
@@ -37,7 +36,7 @@ class StarModel:
         """Fact rows with the item attributes (the item dimension is small and broadcast)."""
         items = self.dim_item.select("item_key", "stock_code", "item_description", "transaction_category",
                                      "is_merchandise")
-        return self.fact.join(broadcast_if_small(items), "item_key")
+        return self.fact.join(items, "item_key")
 
     def merchandise_fact(self) -> DataFrame:
         return self.fact_items().filter(F.col("is_merchandise") == 1)
@@ -83,45 +82,54 @@ def open_model(spark: SparkSession, path: str) -> StarModel:
                      read("dim_country"), read("dim_date"), read("fact_transactions"), path)
 
 
-_MODELS: dict[tuple[str, str], StarModel] = {}
+_MODELS: dict[tuple[str, str], tuple[frozenset[str], StarModel]] = {}
 
 
-def _model_key(spark: SparkSession, base_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, base_dir.rstrip("/")
+def _input_files(spark: SparkSession, base_dir: str) -> frozenset[str]:
+    """The files the model is built from; tables written anew have new ones."""
+    sources = SourceTables.load(spark, base_dir)
+    tables = (sources.retail_lines, sources.code_categories, sources.country_aliases)
+    return frozenset(name for table in tables for name in table.inputFiles())
 
 
 def model_for(spark: SparkSession, base_dir: str) -> StarModel:
-    """The model of the tables in ``base_dir``, built once per Spark application."""
-    key = _model_key(spark, base_dir)
-    if key not in _MODELS:
-        _MODELS[key] = build_model(spark, SourceTables.load(spark, base_dir))
-    return _MODELS[key]
+    """The model of the tables in ``base_dir``, built once per Spark application and set of input files."""
+    files, model = _MODELS.get((spark.sparkContext.applicationId, base_dir.rstrip("/")), (None, None))
+    if files != _input_files(spark, base_dir):
+        model = remember_model(spark, base_dir, build_model(spark, SourceTables.load(spark, base_dir)))
+    return model
 
 
-def remember_model(spark: SparkSession, base_dir: str, model: StarModel) -> None:
-    """Let later jobs of this application reuse a model built and verified by a job."""
-    _MODELS.setdefault(_model_key(spark, base_dir), model)
+def remember_model(spark: SparkSession, base_dir: str, model: StarModel) -> StarModel:
+    """Let later jobs of this application use ``model`` until the tables in ``base_dir`` change."""
+    _MODELS[spark.sparkContext.applicationId, base_dir.rstrip("/")] = _input_files(spark, base_dir), model
+    return model
 
 
 class ModelCheckFailed(RuntimeError):
-    """A constraint of the star schema or the clean-to-fact reconciliation failed."""
+    """The star schema breaks a key, or doesn't account for every clean row."""
 
 
 def verify_model(model: StarModel) -> None:
-    """Run the constraint report and the clean-to-fact reconciliation; raise on any failure.
+    """Check the written model and report what was found next to it.
 
-    Both checks are aggregations over the written tables (a few small result rows come
-    back to the driver), so verification costs scans, not a rebuild.
+    Writes three tables: exclusions (primary clean rows that the fact leaves out, with the
+    reason), constraint_report and reconciliation. Raises if a unique or foreign key is
+    violated, if a primary clean row is in neither or both of fact and exclusions, or if
+    their values differ from the clean layer's by more than 0.01. Other violations, such as
+    quantities that can't be read, are only counted.
     """
-    from ..operators import reconcile
-
-    broken = (fact.check_constraints(model.dim_item, model.dim_customer, model.dim_country,
-                                     model.dim_date, model.fact)
-              .filter(F.col("violations") > 0).collect())
-    recon = reconcile.reconcile_clean_fact(model.clean, model.fact).first()
-    problems = [f"{r['constraint_name']}: {r['violations']} violating rows" for r in broken]
-    if recon["reconciliation_status"] != "PASS":
-        problems.append(f"clean-to-fact reconciliation: {recon.asDict()}")
+    excluded = materialise(fact.excluded_lines(model.clean, model.fact), f"{model.path}/exclusions")
+    report = materialise(fact.check_constraints(model.dim_item, model.dim_customer, model.dim_country,
+                                                model.dim_date, model.fact), f"{model.path}/constraint_report")
+    materialise(reconcile.reconcile_clean_fact(model.clean, model.fact), f"{model.path}/reconciliation")
+    broken = report.filter((F.col("violations") > 0) & F.col("constraint_name").rlike(r"\.(unique|foreign_key)$"))
+    problems = [f"{r['constraint_name']}: {r['violations']} violating rows" for r in broken.collect()]
+    covered = fact.coverage_check(model.clean, model.fact, excluded).first()
+    if covered["misplaced_rows"]:
+        problems.append(f"{covered['misplaced_rows']} rows in neither or both of fact and exclusions")
+    if abs(covered["unexplained_value"]) > reconcile.TOLERANCE:
+        problems.append(f"a value difference of {covered['unexplained_value']} that the exclusions don't explain")
     if problems:
         raise ModelCheckFailed("star schema checks failed: " + "; ".join(problems))
 
@@ -130,8 +138,8 @@ def build_star_schema(spark: SparkSession, sources: SourceTables, out_dir: str)
     """The whole model job: write the clean layer, four dimensions and the fact, then verify.
 
     Every table is written with overwrite into ``out_dir``, so a rerun after a stop
-    replaces partial output and yields the same tables. The run fails when a constraint
-    is violated or the clean layer and the fact do not reconcile.
+    replaces partial output and yields the same tables. See ``verify_model`` for what
+    makes the run fail.
     """
     model = build_model(spark, sources, out_dir)
     verify_model(model)

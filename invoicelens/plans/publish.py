@@ -21,7 +21,7 @@ PUBLISHED_SCHEMA = T.StructType([
 def analysis_tables(model: StarModel) -> dict[str, Callable[[], DataFrame]]:
     """Every published analysis table, each built from the shared model when written."""
     def monthly() -> DataFrame:
-        return sales.monthly_trend(model.merchandise_fact(), model.dim_date)
+        return sales.monthly_trend(model.fact_items(), model.dim_date)
 
     def products() -> DataFrame:
         return sales.product_performance(model.merchandise_fact(), model.dim_item)
@@ -30,7 +30,7 @@ def analysis_tables(model: StarModel) -> dict[str, Callable[[], DataFrame]]:
         return sales.country_performance(model.merchandise_fact(), model.dim_country)
 
     return {
-        "sales_kpis": lambda: sales.sales_kpis(model.merchandise_fact()),
+        "sales_kpis": lambda: sales.sales_kpis(model.fact_items()),
         "monthly_trend": monthly,
         "product_performance": products,
         "product_cancellation_exposure": lambda: sales.product_cancellation_exposure(products()),

@@ -105,12 +105,12 @@ def _month_filter(months: list) -> F.Column:
 
 
 def monthly_rows(lines: DataFrame) -> DataFrame:
-    """Emitted lines as merchandise fact rows: a stock code, a country and an invoice time are required."""
-    return (lines.filter((F.col("transaction_category") == MERCHANDISE) & F.col("stock_code").isNotNull()
-                         & F.col("country").isNotNull() & F.col("invoice_datetime").isNotNull())
+    """Emitted lines as fact rows: a stock code, a country and an invoice time are required."""
+    return (lines.filter(F.col("stock_code").isNotNull() & F.col("country").isNotNull() & F.col("invoice_datetime").isNotNull())
             .select("invoice_no", "invoice_datetime", "transaction_status",
-                    F.col("quantity").cast("int").alias("quantity"), "unit_price",
-                    (F.col("quantity") * F.col("unit_price")).cast("decimal(18,4)").alias("line_value")))
+                    (F.col("transaction_category") == MERCHANDISE).cast("int").alias("is_merchandise"),
+                    F.col("quantity").try_cast("int").alias("quantity"), "unit_price",
+                    (F.col("quantity") * F.col("unit_price")).try_cast("decimal(18,4)").alias("line_value")))
 
 
 class LineBatchWriter:

@@ -2,11 +2,8 @@
 
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
-from invoicelens.functions import ranking
-from invoicelens.operators import cleaning
 from invoicelens.operators.cleaning import clean_transactions
 from invoicelens.sources.tables import STAGING_SCHEMA
 
@@ -91,13 +88,9 @@ def test_duplicates_flagged_not_dropped(spark):
     assert out[2]["is_duplicate_candidate"] == 1 and out[1]["is_primary_record"] == 1
 
 
-@pytest.mark.parametrize("hot_limit", [None, 10])
-def test_hot_duplicate_group_is_ranked_exactly(spark, monkeypatch, hot_limit):
-    # one group of copies holding most rows, as a skewed delivery would have; with a low
-    # limit the group takes the range-partitioned path
-    if hot_limit:
-        monkeypatch.setattr(cleaning, "HOT_GROUP_ROWS", hot_limit)
-        monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", hot_limit)
+def test_large_duplicate_group_is_ranked_exactly(spark):
+    # One group of copies holds most rows, as a skewed delivery would have; it is cut
+    # across several range partitions.
     rows = [{} for _ in range(300)] + [{"quantity_raw": str(i)} for i in range(1, 50)]
     out = clean_transactions(staging(spark, rows), rules_df(spark))
     ranks = sorted(r["duplicate_rank"] for r in out.filter(F.col("quantity") == 6).collect())
