@@ -18,7 +18,7 @@ from ..functions.ranking import cumulative_before
 MONEY = "decimal(38,4)"
 
 
-def _invoice_grain(rows: DataFrame, keys: list[str]) -> DataFrame:
+def invoice_grain(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per (keys, invoice): the sums every merchandise measure is built from.
 
     Other rows count as nothing, but keep their invoice and month in the result.
@@ -51,10 +51,10 @@ def _measures(grain: DataFrame, keys: list[str]) -> DataFrame:
     ).withColumn("net", (F.col("gross") + F.col("impact")).cast(MONEY))
 
 
-def sales_kpis(fact_items: DataFrame) -> DataFrame:
-    """One row of headline merchandise KPIs: 0 without merchandise, NULL for an empty fact."""
-    m = _measures(_invoice_grain(fact_items, []), [])
-    return m.select(
+def headline_measures(invoices: DataFrame, keys: list[str]) -> DataFrame:
+    """The headline KPIs per key, from rows as ``invoice_grain`` returns them."""
+    return _measures(invoices, keys).select(
+        *keys,
         F.col("gross").alias("gross_merchandise_sales"),
         F.col("impact").alias("merchandise_cancellation_impact"),
         F.col("net").alias("net_merchandise_sales"),
@@ -68,6 +68,11 @@ def sales_kpis(fact_items: DataFrame) -> DataFrame:
     )
 
 
+def sales_kpis(fact_items: DataFrame) -> DataFrame:
+    """One row of headline merchandise KPIs: 0 without merchandise, NULL for an empty fact."""
+    return headline_measures(invoice_grain(fact_items, []), [])
+
+
 def period_coverage(d_date: DataFrame) -> DataFrame:
     """Each month of the calendar: days present, and Complete when its first and last day are present."""
     return (d_date.groupBy("year_month_label")
@@ -86,7 +91,7 @@ def month_label(ts: str = "invoice_datetime") -> F.Column:
 
 def monthly_measures(fact_items: DataFrame) -> DataFrame:
     rows = fact_items.withColumn("year_month_label", month_label())
-    m = _measures(_invoice_grain(rows, ["year_month_label"]), ["year_month_label"])
+    m = _measures(invoice_grain(rows, ["year_month_label"]), ["year_month_label"])
     return m.select(
         "year_month_label",
         F.col("gross").alias("gross_merchandise_sales"),
@@ -123,7 +128,7 @@ PRODUCT_COLUMNS = ["stock_code", "item_description", "gross_merchandise_sales",
 
 def product_performance(merch_fact: DataFrame, d_item: DataFrame) -> DataFrame:
     """Sales, units and cancellations of every merchandise product with fact rows."""
-    m = _measures(_invoice_grain(merch_fact, ["item_key"]), ["item_key"])
+    m = _measures(invoice_grain(merch_fact, ["item_key"]), ["item_key"])
     items = d_item.select("item_key", "stock_code", "item_description")
     return m.join(items, "item_key").select(
         "stock_code", "item_description",
@@ -207,7 +212,7 @@ def country_performance(merch_fact: DataFrame, d_country: DataFrame) -> DataFram
     countries = d_country.select("country_key", "country_name", "is_domestic")
     rows = merch_fact.join(countries, "country_key")
     keys = ["country_name", "is_domestic"]
-    m = _measures(_invoice_grain(rows, keys), keys)
+    m = _measures(invoice_grain(rows, keys), keys)
     # One row per country: the share-of-total window runs over a bounded table.
     total = F.sum("net").over(Window.partitionBy())
     return m.select(

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import approximate, cleaning, customers, dimensions, fact, orders, quality, reconcile, sales
+from ..operators import approximate, baskets, cleaning, cube, customers, dimensions, fact, orders, quality, reconcile, sales
 from ..session import materialise, new_work_dir
+from ..sources import line_errors
 from ..sources import staging as staging_ops
 from ..sources.tables import SourceTables, read_staging, read_table
 from . import model as model_plans
@@ -53,6 +54,16 @@ def manifest_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     return staging_ops.manifest_reconciliation(_stg(spark, base), read_table(spark, base, "load_manifest"))
 
 
+def extract_file_errors(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Load the good lines of arrived files, write the others to a table, and count both per file."""
+    target = out_dir or new_work_dir(spark, "arrived")
+    lines = read_table(spark, base, "extract_lines")
+    checked = line_errors.checked_lines(lines)
+    materialise(line_errors.good_lines(checked), f"{target}/staging")
+    materialise(line_errors.rejected_lines(checked), f"{target}/rejected_lines")
+    return line_errors.extract_file_errors(lines)
+
+
 # Staging audits
 
 def staging_profile(spark, base):
@@ -281,6 +292,17 @@ def market_split(spark, base):
     return sales.market_split(country_performance(spark, base))
 
 
+def sales_cube(spark, base, out_dir: str | None = None):
+    """Write the merchandise KPIs by month, country and segment, with all totals."""
+    m = _m(spark, base)
+    target = out_dir or f"{new_work_dir(spark, 'cube')}/sales_cube"
+    return materialise(cube.sales_cube(m.fact_items(), m.dim_date, m.dim_country, m.customer_rfm()), target)
+
+
+def products_bought_together(spark, base):
+    return baskets.products_bought_together(_m(spark, base).merchandise_fact())
+
+
 def zero_price_unit_share(spark, base):
     return sales.zero_price_unit_share(_m(spark, base).merchandise_fact())
 

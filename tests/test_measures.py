@@ -5,9 +5,11 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from test_rules import staging
 
 from invoicelens.functions.measures import ratio
 from invoicelens.functions.text import fold
+from invoicelens.operators.quality import staging_value_baseline
 from invoicelens.operators.sales import order_value_stats, monthly_trend, sales_kpis
 
 FACT = ("invoice_no string, invoice_datetime timestamp_ntz, transaction_status string, quantity int, "
@@ -55,3 +57,10 @@ def test_comparison_ignores_case_and_accents(spark):
     df = spark.createDataFrame(pairs, "a string, b string")
     assert df.where(fold("a") == fold("b")).count() == len(pairs)
     assert df.where(fold("a") == F.lit("x")).count() == 0
+
+
+def test_staging_value_baseline_by_hand(spark):
+    lines = staging(spark, [{"quantity_raw": "4", "unit_price_raw": "2.50"}, {"quantity_raw": "-3", "unit_price_raw": "1.00"},
+                            {"quantity_raw": "2", "unit_price_raw": "x"}, {"quantity_raw": "1", "unit_price_raw": "0"}])
+    got = staging_value_baseline(lines).first().asDict()
+    assert sorted(map(float, got.values())) == [-3.0, 2.0, 7.0, 10.0]
