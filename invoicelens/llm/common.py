@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from ..session import materialise, new_work_dir
 
-# ASCII white space; a word is a run of anything else.
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet dataset ``<folder>/<name>.parquet``."""
@@ -34,12 +31,11 @@ def text_or_empty(column: str | Column) -> Column:
 def word_count(text: Column) -> Column:
     """Number of words; 0 for NULL and for text of white space only.
 
-    Counted as word starts: the first character if it is not white space, and every
-    other character that follows white space.
+    White space shrinks to single spaces between words, whose bytes are then counted.
     """
     squeezed = F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]+", " "))
-    spaces = F.length(squeezed) - F.length(F.translate(squeezed, " ", ""))
-    return F.when(F.length(squeezed) > 0, spaces + 1).otherwise(0).cast("long")
+    spaces = F.octet_length(squeezed) - F.octet_length(F.replace(squeezed, F.lit(" "), F.lit("")))
+    return F.when(F.octet_length(squeezed) > 0, spaces + 1).otherwise(0).cast("long")
 
 
 def groups_for(df: DataFrame, column: str, bytes_per_group: int) -> int:
