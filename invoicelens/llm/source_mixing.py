@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from .common import text_or_empty, word_count, written
 
 CELLS = 4096
+SHARES = 64
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
@@ -107,9 +108,13 @@ def mix_sources(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sou
                     (F.col("rest") - F.coalesce("last.reached", "before")).alias("gap")))
     taken = (_cell(F.col("key")) < F.col("cell")) | (F.col("key") <= F.coalesce("last_key", F.lit(-1.0)))
     # The next document is too large for what is left; the best fit among the others fills it.
-    filler = (drawn.drop("cell").join(last, "source_key").where(~taken & (F.col("size") > 0) & (F.col("size") <= F.col("gap")))
-              .groupBy("source_key").agg(F.max(F.struct("size", -F.col("key"))).alias("best"))
-              .select("source_key", (-F.col("best.col2")).alias("filler_key")))
+    # A large source is searched in several shares.
+    asked = last.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))))
+    best = F.max(F.struct(F.col("size"), (-F.col("key")).alias("late"))).alias("best")
+    filler = (drawn.withColumn("share", F.pmod("cell", F.lit(SHARES))).drop("cell").join(asked, ["source_key", "share"])
+              .where(~taken & (F.col("size") > 0) & (F.col("size") <= F.col("gap")))
+              .groupBy("source_key", "share").agg(best).groupBy("source_key").agg(F.max("best").alias("best"))
+              .select("source_key", (-F.col("best.late")).alias("filler_key")))
     plan = written(plan.join(last, "source_key", "left").join(filler, "source_key", "left")
                    .select("source_key", "source_size", "target", "epochs", "cell", "last_key", "filler_key"), "mix-plan")
     key = F.col("mix.key")
