@@ -2,8 +2,13 @@
 
 Every run of three consecutive sentences is hashed and looked up among the runs of all
 documents. A sentence goes if any run over it occurred earlier. Sentences end at a full
-stop, question or exclamation mark or line end, and after 17 words at the latest, so a
-passage of over 50 words always holds a run.
+stop, question or exclamation mark or line end, and after 17 words at the latest.
+
+A passage may start in mid-sentence, and its sentences may be long, so that runs don't fit
+it. Stretches of 26 words are therefore looked up as well: those whose first or last word
+has the smallest hash of all 26. Which ones these are doesn't depend on the words around
+them, and any 50 words in a row hold at least one: of 25 stretches that start one word
+apart, the one that starts or ends at the smallest of their common words.
 """
 
 from __future__ import annotations
@@ -21,12 +26,33 @@ from .shingles import text_slices, word_hashes
 SENTENCES = 3
 MOST_WORDS = 17
 LEAST_WORDS = 12
+STRETCH = 26
 IS_END = np.zeros(256, dtype=bool)
 IS_END[list(b".!?")] = True
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+
+
+def _stretches(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of each stretch whose smallest word hash is at either end."""
+    n = len(hashes) - STRETCH + 1
+    if n < 1:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
+    least, span = hashes, 1
+    while span * 2 <= STRETCH:
+        least = np.minimum(least[:-span], least[span:])
+        span *= 2
+    least = np.minimum(least[:n], least[STRETCH - span:])
+    at = np.flatnonzero((hashes[:n] == least) | (hashes[STRETCH - 1:] == least))
+    # Sums of words times powers of a base; dividing by the first power makes them the same at every place.
+    sums = np.concatenate((np.zeros(1, dtype=np.uint64),
+                           np.cumsum(hashes * np.cumprod(np.full(len(hashes), BASE, dtype=np.uint64)))))
+    inverse = np.cumprod(np.full(n, INVERSE, dtype=np.uint64))
+    return at, mix64((sums[at + STRETCH] - sums[at]) * inverse[at])
 
 
 def sentence_runs(texts: list[bytes], sentences: int, most_words: int, least_words: int):
-    """Runs of consecutive sentences of each text: text number, hash, first and end byte, words ignored for case."""
+    """Runs of sentences and stretches of each text: text number, hash, first and end byte, words ignored for case."""
     data = np.frombuffer(b"\n".join([*texts, b""]), dtype=np.uint8)
     bounds = np.concatenate(([0], np.cumsum([len(t) + 1 for t in texts])))
     hashes, starts = word_hashes(data)
@@ -44,19 +70,31 @@ def sentence_runs(texts: list[bytes], sentences: int, most_words: int, least_wor
     begins = np.flatnonzero(place % most_words == 0)
     ends = np.append(begins[1:], len(hashes))
     one = np.add.reduceat(mix64(hashes + (place % most_words).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), begins)
-    n = len(begins) - sentences + 1
-    if n < 1:
-        return none, none.astype(np.uint64), none, none
+    n = max(0, len(begins) - sentences + 1)
     run = np.zeros(n, dtype=np.uint64)
     for k in range(sentences):
         run = mix64(run * np.uint64(31) + one[k:k + n])
-    first, end = starts[begins[:n]], last[ends[sentences - 1:] - 1] + 1
+    begins, ends = begins[:n], ends[sentences - 1:]
+    good = ends - begins >= least_words
+    at, stretch = _stretches(hashes)
+    run = np.concatenate((run[good], stretch))
+    first = starts[np.concatenate((begins[good], at))]
+    end = last[np.concatenate((ends[good], at + STRETCH)) - 1] + 1
     owner = np.searchsorted(bounds, first, side="right") - 1
-    good = (end <= bounds[owner + 1]) & (ends[sentences - 1:] - begins[:n] >= least_words)
+    good = end <= bounds[owner + 1]
     owner = owner[good]
     return owner, run[good], first[good] - bounds[owner], end[good] - bounds[owner]
 
 
+def _joined(owner: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans of each text, overlapping ones as one."""
+    order = np.lexsort((first, owner))
+    owner, first, end = owner[order], first[order], end[order]
+    reach = np.maximum.accumulate((owner << 32) + end)
+    new = np.flatnonzero(np.append(True, (owner[1:] << 32) + first[1:] > reach[:-1])[:len(owner)])
+    return owner[new], first[new], reach[np.append(new[1:], len(owner))[:len(new)] - 1] & 0xFFFFFFFF
+
+
 def _runs(sentences: int, most_words: int, least_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,6 +103,11 @@ def _runs(sentences: int, most_words: int, least_words: int):
                 order = np.lexsort((first, hashes, owner))
                 again = np.zeros(len(owner), dtype=bool)
                 again[order[1:]] = ((hashes[order[1:]] == hashes[order[:-1]]) & (owner[order[1:]] == owner[order[:-1]]))
+                # What repeats inside its document needs no search, only its place.
+                known = _joined(owner[again], first[again], end[again])
+                hashes = np.concatenate((hashes[~again], np.zeros(len(known[0]), dtype=np.uint64)))
+                owner, first, end = (np.concatenate((x[~again], y)) for x, y in zip((owner, first, end), known))
+                again = np.arange(len(owner)) >= len(owner) - len(known[0])
                 yield pa.record_batch({"run": pa.array(hashes.view(np.int64)),
                                        "doc_id": batch.column("doc_id").take(pa.array(owner + at)),
                                        "first": pa.array(first, pa.int32()), "end": pa.array(end, pa.int32()),
@@ -93,10 +136,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sentences: int = SENTENCES,
                              most_words: int = MOST_WORDS, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Remove sentences under any run of sentences that occurred earlier.
+    """Remove sentences under any run of sentences, and stretches of words, that occurred earlier.
 
     Earlier means in a document with a smaller id, or further left in the same one. Runs of
-    fewer than ``least_words`` words don't count, so stock phrases stay. Letter case and
+    fewer than ``least_words`` words don't count, so stock phrases stay. Of a passage of over
+    50 words at most 24 stay at either end, wherever it starts. Letter case and
     white space don't matter. Returns one row per input row: doc_id, text (what is left) and
     removed (byte ranges of the UTF-8 text that went).
 

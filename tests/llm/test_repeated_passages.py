@@ -3,7 +3,10 @@
 import random
 import re
 
+import numpy as np
+
 from invoicelens.llm.repeated_passages import remove_repeated_passages
+from invoicelens.llm.shingles import word_hashes
 
 
 def sentence_list(text):
@@ -20,6 +23,16 @@ def sentence_list(text):
     return out + ([(words[0].start(), words[-1].end(), [w[0].lower() for w in words])] if words else [])
 
 
+def stretches(text):
+    """(first byte, end byte, words) of 26 words each, with the smallest word hash at either end."""
+    data = text.encode()
+    found = list(re.finditer(rb"[^\x20\x09-\x0D]+", data))
+    hashes = word_hashes(np.frombuffer(data, dtype=np.uint8))[0].tolist()
+    for i in range(len(found) - 25):
+        if min(hashes[i:i + 26]) in (hashes[i], hashes[i + 25]):
+            yield found[i].start(), found[i + 25].end(), tuple(w[0].lower() for w in found[i:i + 26])
+
+
 def direct(rows):
     seen, out = {}, []
     for doc_id, text in sorted(rows):
@@ -32,6 +45,10 @@ def direct(rows):
                 if key in seen:
                     covered[run[0][0]:run[-1][1]] = b"x" * (run[-1][1] - run[0][0])
                 seen[key] = True
+        for first, end, key in stretches(text or ""):
+            if key in seen:
+                covered[first:end] = b"x" * (end - first)
+            seen[key] = True
         out.append((doc_id, covered))
     return out
 
@@ -59,3 +76,25 @@ def test_equals_direct_search(spark):
         assert got[doc_id].text.encode() == bytes(b for b, c in zip(data, mine) if not c)
     assert len(got[201].text) < 3 and got[203].text == "one. two. three."
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_passages_in_mid_sentence(spark):
+    rng = random.Random(3)
+
+    def words(n):
+        return ["".join(rng.choice("abcdefgh") for _ in range(12)) for _ in range(n)]
+    source = words(3000)
+    rows, passages = [(0, " ".join(source))], {}
+    for i in range(1, 200):
+        at = rng.randrange(len(source) - 51)
+        passages[i] = source[at:at + 51]
+        rows.append((i, " ".join(words(rng.randint(0, 40)) + passages[i] + words(rng.randint(0, 40)))))
+    rows.append((500, "la " * 5000))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in remove_repeated_passages(docs).collect()}
+    assert got[0].text == rows[0][1]
+    for i, passage in passages.items():
+        left = set(got[i].text.split())
+        assert sum(w in left for w in passage) <= 25, i
+        assert set(rows[i][1].split()) - set(passage) <= left, i
+    assert len(got[500].removed) == 1 and len(got[500].text.split()) <= 26
