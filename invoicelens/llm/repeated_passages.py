@@ -1,7 +1,7 @@
 """Removal of passages that other documents had before, by sliding spans of sentences.
 
-Every run of three consecutive sentences is hashed and looked up among the runs of all
-documents. A sentence goes if any run over it occurred earlier. Sentences end at a full
+Every run of three consecutive sentences, or of as many more as it takes to reach 12 words,
+is hashed and looked up among the runs of all documents. A sentence goes if any run over it occurred earlier. Sentences end at a full
 stop, question or exclamation mark or line end, and after 17 words at the latest.
 
 A passage may start in mid-sentence, and its sentences may be long, so that runs don't fit
@@ -33,22 +33,37 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
 
-def _stretches(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word and hash of each stretch whose smallest word hash is at either end."""
+def _stretches(hashes: np.ndarray) -> np.ndarray:
+    """First word of each stretch whose smallest word hash is at either end."""
     n = len(hashes) - STRETCH + 1
     if n < 1:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
+        return np.zeros(0, dtype=np.int64)
     least, span = hashes, 1
     while span * 2 <= STRETCH:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
     least = np.minimum(least[:n], least[STRETCH - span:])
-    at = np.flatnonzero((hashes[:n] == least) | (hashes[STRETCH - 1:] == least))
-    # Sums of words times powers of a base; dividing by the first power makes them the same at every place.
-    sums = np.concatenate((np.zeros(1, dtype=np.uint64),
-                           np.cumsum(hashes * np.cumprod(np.full(len(hashes), BASE, dtype=np.uint64)))))
-    inverse = np.cumprod(np.full(n, INVERSE, dtype=np.uint64))
-    return at, mix64((sums[at + STRETCH] - sums[at]) * inverse[at])
+    return np.flatnonzero((hashes[:n] == least) | (hashes[STRETCH - 1:] == least))
+
+
+def _sentence_spans(begins: np.ndarray, ends: np.ndarray, sentences: int, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of the shortest run from each sentence on, and of the shortest up to each sentence."""
+    n = len(begins)
+    each = np.arange(n)
+    after = np.maximum(each + sentences - 1, np.searchsorted(ends, begins + least_words))
+    before = np.minimum(each - sentences + 1, np.searchsorted(begins, ends - least_words, side="right") - 1)
+    head, tail = np.concatenate((each, before)), np.concatenate((after, each))
+    good = (head >= 0) & (tail < n)
+    both = np.unique(head[good] * n + tail[good])
+    return begins[both // n], ends[both % n]
+
+
+def _span_hashes(hashes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the words of each span: their sum times powers of a base, divided by the power at its start."""
+    powers = np.cumprod(np.full(len(hashes), BASE, dtype=np.uint64))
+    inverse = np.cumprod(np.full(len(hashes), INVERSE, dtype=np.uint64))
+    sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(hashes * powers)))
+    return mix64((sums[ends] - sums[begins]) * inverse[begins])
 
 
 def sentence_runs(texts: list[bytes], sentences: int, most_words: int, least_words: int):
@@ -69,21 +84,14 @@ def sentence_runs(texts: list[bytes], sentences: int, most_words: int, least_wor
     place = np.arange(len(hashes)) - np.repeat(begins, np.diff(np.append(begins, len(hashes))))
     begins = np.flatnonzero(place % most_words == 0)
     ends = np.append(begins[1:], len(hashes))
-    one = np.add.reduceat(mix64(hashes + (place % most_words).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), begins)
-    n = max(0, len(begins) - sentences + 1)
-    run = np.zeros(n, dtype=np.uint64)
-    for k in range(sentences):
-        run = mix64(run * np.uint64(31) + one[k:k + n])
-    begins, ends = begins[:n], ends[sentences - 1:]
-    good = ends - begins >= least_words
-    at, stretch = _stretches(hashes)
-    run = np.concatenate((run[good], stretch))
-    first = starts[np.concatenate((begins[good], at))]
-    end = last[np.concatenate((ends[good], at + STRETCH)) - 1] + 1
+    begins, ends = _sentence_spans(begins, ends, sentences, least_words)
+    at = _stretches(hashes)
+    begins, ends = np.concatenate((begins, at)), np.concatenate((ends, at + STRETCH))
+    first, end = starts[begins], last[ends - 1] + 1
     owner = np.searchsorted(bounds, first, side="right") - 1
     good = end <= bounds[owner + 1]
     owner = owner[good]
-    return owner, run[good], first[good] - bounds[owner], end[good] - bounds[owner]
+    return owner, _span_hashes(hashes, begins[good], ends[good]), first[good] - bounds[owner], end[good] - bounds[owner]
 
 
 def _joined(owner: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,7 +118,7 @@ def _runs(sentences: int, most_words: int, least_words: int):
                 again = np.arange(len(owner)) >= len(owner) - len(known[0])
                 yield pa.record_batch({"run": pa.array(hashes.view(np.int64)),
                                        "doc_id": batch.column("doc_id").take(pa.array(owner + at)),
-                                       "first": pa.array(first, pa.int32()), "end": pa.array(end, pa.int32()),
+                                       "span": pa.array((first << 32) + end - first),
                                        "again": pa.array(again)})
     return run
 
@@ -120,7 +128,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, removed = [], []
         for body, found in zip(batch.column("body"), batch.column("found")):
             text, parts, spans, at = body.as_py(), [], [], 0
-            for first, end in sorted((s["first"], s["end"]) for s in found.as_py() or ()):
+            for place in sorted(found.as_py() or ()):
+                first = place >> 32
+                end = first + (place & 0xFFFFFFFF)
                 if spans and first <= spans[-1]["end"] + 1:  # the space between sentences goes too
                     spans[-1]["end"] = max(end, spans[-1]["end"])
                 else:
@@ -138,8 +148,8 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
                              most_words: int = MOST_WORDS, least_words: int = LEAST_WORDS) -> DataFrame:
     """Remove sentences under any run of sentences, and stretches of words, that occurred earlier.
 
-    Earlier means in a document with a smaller id, or further left in the same one. Runs of
-    fewer than ``least_words`` words don't count, so stock phrases stay. Of a passage of over
+    Earlier means in a document with a smaller id, or further left in the same one. Runs go
+    on until they have ``least_words`` words, so shorter stock phrases stay. Of a passage of over
     50 words at most 24 stay at either end, wherever it starts. Letter case and
     white space don't matter. Returns one row per input row: doc_id, text (what is left) and
     removed (byte ranges of the UTF-8 text that went).
@@ -149,13 +159,13 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"),
                         F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("body"))
+    # A span is one number, its first byte and its length in 32 bits each: runs are many, and each is moved twice.
     runs = written(texts.mapInArrow(_runs(sentences, most_words, least_words),
-                                    "run long, doc_id long, first int, end int, again boolean"), "sentence-runs")
+                                    "run long, doc_id long, span long, again boolean"), "sentence-runs")
     known = (runs.where("not again").groupBy("run").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
              .where("owner < last").select("run", "owner"))
-    span = ["doc_id", F.struct("first", "end").alias("span")]
-    found = (runs.where("not again").join(known, "run").where("doc_id > owner").select(*span)
-             .union(runs.where("again").select(*span)))
+    found = (runs.where("not again").join(known, "run").where("doc_id > owner").select("doc_id", "span")
+             .union(runs.where("again").select("doc_id", "span")))
     found = found.groupBy("doc_id").agg(F.collect_list("span").alias("found"))
     return (texts.join(found, "doc_id", "left").select("doc_id", "body", "found")
             .mapInArrow(_cut, "doc_id long, text string, removed array<struct<first:int,end:int>>"))

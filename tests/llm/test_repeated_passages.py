@@ -38,13 +38,16 @@ def direct(rows):
     for doc_id, text in sorted(rows):
         covered = bytearray(len((text or "").encode()))
         parts = sentence_list(text or "")
-        for i in range(len(parts) - 2):
-            run = parts[i:i + 3]
-            if sum(len(p[2]) for p in run) >= 12:
-                key = tuple(tuple(p[2]) for p in run)
-                if key in seen:
-                    covered[run[0][0]:run[-1][1]] = b"x" * (run[-1][1] - run[0][0])
-                seen[key] = True
+        runs = set()
+        for i in range(len(parts)):
+            sizes = {j: sum(len(p[2]) for p in parts[i:j]) for j in range(i + 3, min(len(parts), i + 12) + 1)}
+            runs |= {(i, j) for j in sizes if sizes[j] >= 12 and (
+                j == i + 3 or sizes[j - 1] < 12 or sizes[j] - len(parts[i][2]) < 12)}
+        for i, j in sorted(runs):
+            key = tuple(w for p in parts[i:j] for w in p[2])
+            if key in seen:
+                covered[parts[i][0]:parts[j - 1][1]] = b"x" * (parts[j - 1][1] - parts[i][0])
+            seen[key] = True
         for first, end, key in stretches(text or ""):
             if key in seen:
                 covered[first:end] = b"x" * (end - first)
@@ -98,3 +101,15 @@ def test_passages_in_mid_sentence(spark):
         assert sum(w in left for w in passage) <= 25, i
         assert set(rows[i][1].split()) - set(passage) <= left, i
     assert len(got[500].removed) == 1 and len(got[500].text.split()) <= 26
+
+
+def test_lists_of_short_lines(spark):
+    lines = [f"item{i} {i}" if i % 3 else f"item{i}" for i in range(40)]
+    rows = [(1, "\n".join(["first", *lines, "one more"])), (2, "\n".join(["second", *lines, "the end"])),
+            (3, "\n".join(["third", *lines[:9], "other"])), (4, "\n".join(["fourth", *lines[:5], "other"]))]
+    got = {r.doc_id: r.text.split("\n") for r in remove_repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1] == rows[0][1].split("\n")
+    assert [x for x in got[2] if x] == ["second", "the end"]
+    assert [x for x in got[3] if x] == ["third", "other"]
+    assert got[4] == rows[3][1].split("\n")
