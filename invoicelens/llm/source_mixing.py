@@ -3,7 +3,8 @@
 Each source gets a budget of words. Whole epochs come first: as often as its documents fit
 the budget, all are taken. The rest is filled by a weighted sample: every document draws an
 exponential key scaled by its quality weight, keys are sorted within the source, and the
-prefix of documents that fits the rest is taken once more, and one that fills the gap.
+prefix of documents that fits the rest is taken once more. Where the next document is too
+long, it is skipped, and the order goes on with those that still fit until none does.
 
 The sort is spread: keys fall into cells, sums per cell give each cell its offset, and only
 documents of one cell are ordered by one task. What is decided is one last key per source,
@@ -12,6 +13,7 @@ so documents need not be joined by their ids to learn how often they are taken.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,6 +66,17 @@ def source_targets(sizes: DataFrame, total_share: float, most_epochs: float) ->
                          F.when(F.col("full"), F.col("cap")).otherwise(F.col("weight") * level).alias("target"))
 
 
+def _fill(table: pa.Table) -> pa.Table:
+    """Keys of the documents of one source that fill its gap, taken in key order if they fit."""
+    table = table.sort_by("key")
+    gap, keys = table["gap"][0].as_py(), []
+    for key, size in zip(table["key"].to_pylist(), table["size"].to_pylist()):
+        if size <= gap:
+            keys.append(key)
+            gap -= size
+    return pa.table({"source_key": table["source_key"].slice(0, 1), "filler_keys": pa.array([keys], pa.list_(pa.float64()))})
+
+
 def mix_sources(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str = "source",
                 quality: Column | None = None, total_share: float = 1.5, most_epochs: float = 2.0,
                 seed: int = 17) -> DataFrame:
@@ -107,18 +120,20 @@ def mix_sources(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sou
             .select("source_key", "cell", F.col("last.key").alias("last_key"),
                     (F.col("rest") - F.coalesce("last.reached", "before")).alias("gap")))
     taken = (_cell(F.col("key")) < F.col("cell")) | (F.col("key") <= F.coalesce("last_key", F.lit(-1.0)))
-    # The next document is too large for what is left; the best fit among the others fills it.
-    # A large source is searched in several shares.
-    asked = last.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))))
-    best = F.max(F.struct(F.col("size"), (-F.col("key")).alias("late"))).alias("best")
-    filler = (drawn.withColumn("share", F.pmod("cell", F.lit(SHARES))).drop("cell").join(asked, ["source_key", "share"])
-              .where(~taken & (F.col("size") > 0) & (F.col("size") <= F.col("gap")))
-              .groupBy("source_key", "share").agg(best).groupBy("source_key").agg(F.max("best").alias("best"))
-              .select("source_key", (-F.col("best.late")).alias("filler_key")))
+    # The next document is too large for what is left; others fill it. Of equally large ones the first are
+    # taken, so no more of a size than fit together can be among them. Shares narrow down large sources first.
+    filler = (drawn.drop("cell").join(last, "source_key").where(~taken & (F.col("size") > 0) & (F.col("size") <= F.col("gap")))
+              .groupBy("source_key", "gap", "key").agg(F.sum("size").alias("size"))
+              .withColumn("share", F.pmod(F.xxhash64("key"), F.lit(SHARES))))
+    for group in (["source_key", "size", "share"], ["source_key", "size"]):
+        nth = F.row_number().over(Window.partitionBy(*group).orderBy("key"))
+        filler = filler.withColumn("nth", nth).where(F.col("nth") * F.col("size") <= F.col("gap"))
+    filler = (filler.select("source_key", "gap", "key", "size").groupBy("source_key")
+              .applyInArrow(_fill, "source_key struct<missing:boolean,name:string>, filler_keys array<double>"))
     plan = written(plan.join(last, "source_key", "left").join(filler, "source_key", "left")
-                   .select("source_key", "source_size", "target", "epochs", "cell", "last_key", "filler_key"), "mix-plan")
+                   .select("source_key", "source_size", "target", "epochs", "cell", "last_key", "filler_keys"), "mix-plan")
     key = F.col("mix.key")
-    again = (_cell(key) < F.col("cell")) | (key <= F.col("last_key")) | (key == F.col("filler_key"))
+    again = (_cell(key) < F.col("cell")) | (key <= F.col("last_key")) | F.array_contains("filler_keys", key)
     copies = F.col("epochs") + F.coalesce(again, F.lit(False)).cast("long")
     return (marked.join(plan, "source_key")
             .withColumn("mix", F.struct("mix.size", "source_size", "target", copies.alias("copies")))

@@ -57,3 +57,15 @@ def test_empty_table_and_counts(spark):
     assert mix_sources(docs).count() == 0
     texts = spark.createDataFrame([(None,), ("",), (" \t",), (" a  b\n",), ("a b",)], "t string")
     assert [r[0] for r in texts.select(word_count(F.col("t"))).collect()] == [0, 0, 0, 2, 1]
+
+
+def test_long_document_leaves_no_gap(spark):
+    sizes = [1000] + [20 + i % 7 for i in range(87)]
+    rows = [(100 * n + i, "word " * size, f"s{n:02}") for n in range(12) for i, size in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mix_sources(docs, total_share=0.6).select("source", "mix.*").collect()
+    for source in {r.source for r in got}:
+        mine = [r for r in got if r.source == source]
+        gap = mine[0].target - sum(r.size * r.copies for r in mine)
+        fewest = min(r.copies for r in mine)
+        assert 0 <= gap + 1e-6 and all(r.size > gap for r in mine if r.copies == fewest), source
