@@ -1,17 +1,16 @@
-"""Removal of byte strings that occurred before, found by a depth-limited radix sort.
+"""Removal of byte strings that occurred before, found by grouping windows by hashes.
 
-Every position of every text starts a suffix; only its first ``depth`` bytes count. The
-suffixes are sorted by digits, most significant first, and leave the sort as soon as a
-digit sets them apart, so that what shares a group after the last digit is exactly the
-repeated windows:
+Every position of every text starts a window of ``depth`` bytes. Windows are grouped by two
+hashes, and leave the search as soon as one sets them apart, so that what shares a group
+after the second is exactly the repeated windows:
 
-1. The leading digit of a window is the 32-byte gram with the smallest hash inside it.
+1. The first hash of a window is that of the 32-byte gram with the smallest hash inside it.
    Equal windows hold the same gram at the same place. Neighbouring windows share their
    gram, so a run of about 35 windows travels as one record with a hash over the run.
 2. A run whose gram occurs nowhere else is settled: its windows are unique. A run equal to
    an earlier one is settled too: all its windows occurred before.
 3. Only windows of the remaining runs, those with a known gram in new surroundings, are
-   sorted by the second digit, the hash of the whole window.
+   grouped by the second one, the hash of the whole window.
 
 Texts stay in blocks of bounded size. A block sends each distinct run or window once,
 however often it occurs inside, so a line that fills a third of the corpus reaches a
