@@ -82,20 +82,35 @@ def rank_within_groups(df: DataFrame, keys: list[str], order: str, out: str) ->
     return joined.drop("_pid", "_local")
 
 
-def percent_rank_of(df: DataFrame, value: str, descending: bool, out: str) -> DataFrame:
-    """Exact ``percent_rank()`` over the whole DataFrame ordered by ``value``.
-
-    percent rank = (rows strictly before the row's value) / (N − 1), 0 when N = 1; ties
-    share a rank. Computed on the histogram of distinct values, so repeated values cost
-    nothing, and joined back on the value.
+def band_limits(df: DataFrame, groups: list[str], values: dict[str, Column], bands: int = 5) -> DataFrame:
+    """Where the percent-rank bands of each value begin: one row for each group.
+
+    The exact ``percent_rank()`` of a value within its group (ties share a rank, 0 in a group of
+    one) is cut into ``bands`` equal bands. Each entry of ``values`` becomes a column that lists
+    the smallest value of band 2, 3, ... and above. All values are ranked together on their
+    counts, in range partitions, so no group is gathered in one task. Groups should be few, like
+    the months of a calendar: their totals are broadcast.
     """
-    hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
-    key = F.col(value).desc() if descending else F.col(value).asc()
-    before = cumulative_before(hist, [key], "_cnt", "_before")
-    n = hist.agg(F.sum("_cnt")).first()[0] or 0
-    pr = F.lit(0.0) if n <= 1 else F.col("_before").cast("double") / F.lit(float(n - 1))
-    ranked = before.select(value, pr.alias(out))
-    return df.join(ranked, value, "left")
+    names = list(values)
+    entries = F.array(*[F.struct(F.lit(i).alias("_measure"), values[name].cast("decimal(38,4)").alias("_value"))
+                        for i, name in enumerate(names)])
+    key = [*groups, "_measure"]
+    counts = (df.select(*groups, F.explode(entries).alias("_e")).select(*groups, "_e.*")
+              .groupBy(*key, "_value").agg(F.count(F.lit(1)).alias("_cnt")))
+    before = cumulative_before(counts, [*key, "_value"], "_cnt", "_before")
+    totals = before.groupBy(*key).agg(F.min("_before").alias("_start"), F.sum("_cnt").alias("_n"))
+    rank = F.when(F.col("_n") > 1, (F.col("_before") - F.col("_start")).cast("double") / (F.col("_n") - 1)).otherwise(0.0)
+    scored = before.join(F.broadcast(totals), key).withColumn("_band", band_score(rank, bands))
+
+    def start(measure: int, band: int) -> Column:
+        return F.min(F.when((F.col("_measure") == measure) & (F.col("_band") >= band), F.col("_value")))
+    return scored.groupBy(*groups).agg(
+        *[F.array(*[start(i, band) for band in range(2, bands + 1)]).alias(name) for i, name in enumerate(names)])
+
+
+def band_of(value: Column, limits: Column) -> Column:
+    """Band 1, 2, ... of a value by the limits that ``band_limits`` found."""
+    return (F.size(F.filter(limits, lambda limit: limit <= value)) + 1).cast("int")
 
 
 def band_score(pr: Column, bands: int = 5) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.measures import is_cancel_status, is_standard, ratio
-from ..functions.ranking import band_score, percent_rank_of
+from ..functions.ranking import band_limits, band_of
 
 MONEY = "decimal(38,4)"
 
@@ -23,27 +23,40 @@ def reference_date(d_date: DataFrame):
     return d_date.agg(F.date_add(F.max("full_date"), 1)).first()[0]
 
 
-def customer_metrics(merch_fact: DataFrame, d_customer: DataFrame, d_date: DataFrame) -> DataFrame:
-    """Per identified customer with at least one order: first/last order date, recency, orders, net value.
+def identified_rows(merch_fact: DataFrame, d_customer: DataFrame) -> DataFrame:
+    """Fact rows of identified customers: the unidentified member, one hot key, goes before any shuffle."""
+    unknown = d_customer.filter(F.col("is_identified") == 0).select("customer_key")
+    return merch_fact.join(F.broadcast(unknown), "customer_key", "left_anti")
+
+
+def order_date() -> Column:
+    """The day of a paid standard line, NULL for other lines."""
+    return F.when(is_standard() & (F.col("line_value") > 0), F.to_date("invoice_datetime"))
+
+
+def net_value() -> Column:
+    return F.when(is_standard() | is_cancel_status(), F.col("line_value")).otherwise(F.lit(0))
+
+
+def customer_history(merch_fact: DataFrame, d_customer: DataFrame) -> DataFrame:
+    """First and last order date, orders and net value of each identified customer with an order.
 
-    Rows of the unidentified member (a hot key holding a large share of lines) are
-    removed before any shuffle; the rest is aggregated first per (customer, invoice).
+    Only new lines of a customer change their row, so it can be stored and refreshed. Lines are
+    aggregated per (customer, invoice) first.
     """
-    unknown = d_customer.filter(F.col("is_identified") == 0).select("customer_key")
-    rows = merch_fact.join(F.broadcast(unknown), "customer_key", "left_anti")
-    order_row = is_standard() & (F.col("line_value") > 0)
-    order_date = F.when(order_row, F.to_date("invoice_datetime"))
-    per_invoice = rows.groupBy("customer_key", "invoice_no").agg(
-        F.min(order_date).alias("_first"), F.max(order_date).alias("_last"),
-        F.max(order_row.cast("int")).alias("_order"),
-        F.sum(F.when(is_standard() | is_cancel_status(), F.col("line_value")).otherwise(F.lit(0))).alias("_net"))
-    per_customer = per_invoice.groupBy("customer_key").agg(
+    per_invoice = identified_rows(merch_fact, d_customer).groupBy("customer_key", "invoice_no").agg(
+        F.min(order_date()).alias("_first"), F.max(order_date()).alias("_last"), F.sum(net_value()).alias("_net"))
+    return per_invoice.groupBy("customer_key").agg(
         F.min("_first").alias("first_order_date"), F.max("_last").alias("last_order_date"),
-        F.count_if((F.col("_order") == 1) & F.col("invoice_no").isNotNull()).alias("frequency_orders"),
+        F.count_if(F.col("_last").isNotNull() & F.col("invoice_no").isNotNull()).alias("frequency_orders"),
         F.sum("_net").cast(MONEY).alias("monetary_net_value")).filter(F.col("frequency_orders") > 0)
+
+
+def customer_metrics(history: DataFrame, d_customer: DataFrame, d_date: DataFrame) -> DataFrame:
+    """The order history with each customer's id and label, and the days since their last order."""
     members = d_customer.filter(F.col("is_identified") == 1).select("customer_key", "customer_id", "customer_label")
     today = F.lit(reference_date(d_date)).cast("date")
-    return (per_customer.join(members, "customer_key")
+    return (history.join(members, "customer_key")
             .withColumn("recency_days", F.datediff(today, "last_order_date").cast("int"))
             .select(*METRIC_COLUMNS))
 
@@ -52,20 +65,26 @@ def rfm_code(r: Column, f: Column, m: Column) -> Column:
     return F.concat(r.cast("string"), f.cast("string"), m.cast("string"))
 
 
-def score_customers(metrics: DataFrame) -> DataFrame:
-    """Customer metrics plus recency, frequency and monetary scores 1–5 and the RFM code.
+def with_scores(customers: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Customers with recency, frequency and monetary scores 1–5, among all or within each ``by`` group.
 
-    Scores are bands of the exact percent rank (ties share a score), computed without
-    gathering all customers into one task.
+    Scores are bands of the exact percent rank (ties share a score). Their limits are a few
+    numbers, so scoring needs no sort of all customers. ``customers`` is read twice: pass a
+    written table.
     """
-    scored = percent_rank_of(metrics, "recency_days", True, "_pr_r")
-    scored = percent_rank_of(scored, "frequency_orders", False, "_pr_f")
-    scored = percent_rank_of(scored, "monetary_net_value", False, "_pr_m")
-    r, f, m = band_score(F.col("_pr_r")), band_score(F.col("_pr_f")), band_score(F.col("_pr_m"))
-    out = scored.select(*[c for c in metrics.columns], r.alias("recency_score"), f.alias("frequency_score"),
-                        m.alias("monetary_score"))
-    return out.withColumn("rfm_code", rfm_code(F.col("recency_score"), F.col("frequency_score"),
-                                               F.col("monetary_score")))
+    values = {"_recency": F.unix_date("last_order_date"), "_frequency": F.col("frequency_orders"),
+              "_monetary": F.col("monetary_net_value")}
+    limits = F.broadcast(band_limits(customers, by or [], values))
+    # Without groups the limits are one row.
+    joined = customers.join(limits, by) if by else customers.crossJoin(limits)
+    scores = [band_of(value, F.col(name)).alias(f"{name[1:]}_score") for name, value in values.items()]
+    return joined.select(*customers.columns, *scores)
+
+
+def score_customers(metrics: DataFrame) -> DataFrame:
+    """Customer metrics plus recency, frequency and monetary scores 1–5 and the RFM code."""
+    return with_scores(metrics).withColumn(
+        "rfm_code", rfm_code(F.col("recency_score"), F.col("frequency_score"), F.col("monetary_score")))
 
 
 def rfm_scores(metrics: DataFrame) -> DataFrame:

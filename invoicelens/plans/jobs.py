@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import approximate, baskets, cleaning, cube, customers, dimensions, fact, orders, quality, reconcile, sales
+from ..operators import (approximate, baskets, bulk_sales, cleaning, cube, customers, dimensions, fact, orders, quality,
+                         reconcile, sales, segments)
 from ..session import materialise, new_work_dir
 from ..sources import line_errors
 from ..sources import staging as staging_ops
@@ -303,6 +304,17 @@ def products_bought_together(spark, base):
     return baskets.products_bought_together(_m(spark, base).merchandise_fact())
 
 
+def cancellation_origins(spark, base):
+    """Each cancelled merchandise line with the sale it most likely reverses."""
+    return _m(spark, base).cancellation_origins()
+
+
+def bulk_sale_review(spark, base):
+    """Sales of unusually large quantity, with what was cancelled later."""
+    m = _m(spark, base)
+    return bulk_sales.bulk_sale_review(m.merchandise_fact(), m.dim_customer, m.cancellation_origins())
+
+
 def zero_price_unit_share(spark, base):
     return sales.zero_price_unit_share(_m(spark, base).merchandise_fact())
 
@@ -341,8 +353,7 @@ def approx_rfm_scores(spark, base):
 # Customers
 
 def customer_metrics(spark, base):
-    m = _m(spark, base)
-    return customers.customer_metrics(m.merchandise_fact(), m.dim_customer, m.dim_date)
+    return _m(spark, base).customer_metrics()
 
 
 def rfm_scores(spark, base):
@@ -361,6 +372,12 @@ def segment_summary(spark, base):
     return customers.segment_summary(customer_rfm(spark, base))
 
 
+def segment_migration(spark, base):
+    """Moves of customers between segments, month by month."""
+    m = _m(spark, base)
+    return segments.segment_migration(m.month_end_customers(), m.dim_date)
+
+
 def rfm_customer_value(spark, base):
     return customers.rfm_customer_value(customer_rfm(spark, base))
 

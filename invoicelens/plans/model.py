@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, customers, dimensions, fact, orders, reconcile
+from ..operators import cancellations, cleaning, customers, dimensions, fact, orders, reconcile, segments
 from ..session import materialise, new_work_dir
 from ..sources.tables import SourceTables
 
@@ -43,8 +43,11 @@ class StarModel:
 
     def _derived(self, name: str, build) -> DataFrame:
         """A table derived from the model, written next to it on first use and reused after."""
-        if name not in self.derived:
-            self.derived[name] = materialise(build(), f"{self.path}/{name}")
+        return self.derived[name] if name in self.derived else self.store(name, build())
+
+    def store(self, name: str, table: DataFrame) -> DataFrame:
+        """Write ``table`` next to the model as its derived table ``name``."""
+        self.derived[name] = materialise(table, f"{self.path}/{name}")
         return self.derived[name]
 
     def order_summary(self) -> DataFrame:
@@ -52,10 +55,28 @@ class StarModel:
         return self._derived("order_summary", lambda: orders.order_summary(
             self.fact_items(), self.dim_customer, self.dim_country))
 
+    def customer_history(self) -> DataFrame:
+        """Order dates, order count and net value per customer (written once per model)."""
+        return self._derived("customer_history", lambda: customers.customer_history(
+            self.merchandise_fact(), self.dim_customer))
+
+    def customer_metrics(self) -> DataFrame:
+        """The stored order history with each customer's label and recency."""
+        return customers.customer_metrics(self.customer_history(), self.dim_customer, self.dim_date)
+
     def customer_rfm(self) -> DataFrame:
         """The RFM view of identified customers (written once per model)."""
-        return self._derived("customer_rfm", lambda: customers.customer_rfm(customers.customer_metrics(
-            self.merchandise_fact(), self.dim_customer, self.dim_date)))
+        return self._derived("customer_rfm", lambda: customers.customer_rfm(self.customer_metrics()))
+
+    def cancellation_origins(self) -> DataFrame:
+        """The sale behind each cancelled merchandise line (written once per model)."""
+        return self._derived("cancellation_origins", lambda: cancellations.cancellation_origins(
+            self.merchandise_fact(), self.dim_customer, f"{self.path}/work/origins"))
+
+    def month_end_customers(self) -> DataFrame:
+        """Every customer as they stood at the end of each month (written once per model)."""
+        return self._derived("month_end_customers", lambda: segments.month_end_customers(
+            self.merchandise_fact(), self.dim_customer, self.dim_date))
 
 
 def build_model(spark: SparkSession, sources: SourceTables, out_dir: str | None = None) -> StarModel:

@@ -5,26 +5,26 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from invoicelens.functions.ranking import assign_positions, percent_rank_of, rank_within_groups
+from invoicelens.functions.ranking import assign_positions, band_limits, band_of, rank_within_groups
 from invoicelens.operators.sales import exact_median
 
 
-def test_percent_rank_matches_window(spark):
+def test_bands_match_percent_ranks_of_a_window(spark):
     rnd = random.Random(7)
-    rows = [(i, rnd.choice([None, 1, 2, 2, 3, 10, 10, 10]) if i % 17 else 5, rnd.randint(0, 40))
-            for i in range(500)]
-    df = spark.createDataFrame(rows, "id long, a int, b int").filter(F.col("a").isNotNull())
-    for col, desc in (("a", False), ("b", True)):
-        mine = {r["id"]: r["pr"] for r in percent_rank_of(df, col, desc, "pr").collect()}
-        order = F.col(col).desc() if desc else F.col(col).asc()
-        ref = {r["id"]: r["pr"] for r in df.select("id", F.percent_rank().over(Window.orderBy(order)).alias("pr"))
-               .collect()}
-        assert mine == ref
-
-
-def test_percent_rank_single_row(spark):
-    df = spark.createDataFrame([(1, 5)], "id long, a int")
-    assert percent_rank_of(df, "a", False, "pr").collect()[0]["pr"] == 0.0
+    rows = [(i, i % 3 if i else 9, rnd.choice([1, 2, 2, 3, 10, 10, 10]), rnd.randint(-40, 40)) for i in range(500)]
+    df = spark.createDataFrame(rows, "id long, g int, a int, b int")  # group 9 has one row
+    for groups in ([], ["g"]):
+        limits = band_limits(df, groups, {"la": F.col("a"), "lb": -F.col("b")})
+        assert limits.count() == (4 if groups else 1)
+        joined = df.join(limits, groups) if groups else df.crossJoin(limits)
+        want = [F.least(F.lit(5), F.floor(F.percent_rank().over(Window.partitionBy(*groups).orderBy(c)) * 5) + 1)
+                for c in (F.col("a"), F.col("b").desc())]
+        got = joined.select("id", band_of(F.col("a"), F.col("la")), band_of(-F.col("b"), F.col("lb"))).collect()
+        assert sorted(map(tuple, got)) == sorted(map(tuple, df.select("id", *want).collect()))
+
+
+def test_bands_of_an_empty_table(spark):
+    assert band_limits(spark.createDataFrame([], "a int"), [], {"a": F.col("a")}).collect()[0]["a"] == [None] * 4
 
 
 def test_positions_and_group_ranks(spark):
