@@ -71,7 +71,7 @@ def read_line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1)
             .parquet(folder))
 
 
-def _read_or_none(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, schema: T.StructType | str, path: str) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
@@ -82,7 +82,7 @@ def _read_or_none(spark: SparkSession, schema: T.StructType, path: str) -> DataF
 
 def read_emitted(spark: SparkSession, sink: str) -> DataFrame:
     """The emitted clean lines (clean-layer columns), empty before the first batch."""
-    emitted = _read_or_none(spark, EMITTED_SCHEMA, sink)
+    emitted = read_or_none(spark, EMITTED_SCHEMA, sink)
     if emitted is None:
         return spark.createDataFrame([], CLEAN_SCHEMA)
     return emitted.select(*CLEAN_COLUMNS)
@@ -90,7 +90,7 @@ def read_emitted(spark: SparkSession, sink: str) -> DataFrame:
 
 def read_monthly(spark: SparkSession, path: str) -> DataFrame:
     """The monthly merchandise table kept by the stream, one row per month."""
-    monthly = _read_or_none(spark, MONTHLY_SCHEMA, path)
+    monthly = read_or_none(spark, MONTHLY_SCHEMA, path)
     if monthly is None:
         monthly = spark.createDataFrame([], MONTHLY_SCHEMA)
     return monthly.select(*MONTHLY_COLUMNS).orderBy("year_month_label")
@@ -137,7 +137,7 @@ class LineBatchWriter:
         months = [r[0] for r in firsts.select(MONTH).distinct().limit(MAX_BATCH_MONTHS + 1).collect()]
         if len(months) > MAX_BATCH_MONTHS:
             raise ValueError(f"one batch spans more than {MAX_BATCH_MONTHS} months")
-        earlier = _read_or_none(spark, EMITTED_SCHEMA, self.sink)
+        earlier = read_or_none(spark, EMITTED_SCHEMA, self.sink)
         new = firsts
         if earlier is not None and months:
             seen = with_duplicate_keys(

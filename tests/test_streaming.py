@@ -9,6 +9,7 @@ from invoicelens.plans.model import build_model
 from invoicelens.operators.sales import monthly_measures
 from invoicelens.sources.tables import STAGING_SCHEMA, SourceTables, read_table
 from invoicelens.streaming import lines as streams
+from invoicelens.streaming import orders
 
 T0 = dt.datetime(2011, 1, 4, 1, 0)
 
@@ -95,3 +96,23 @@ def test_replayed_batch_changes_nothing(spark, rules):
     writer(second, 1)
     assert sorted(streams.read_emitted(spark, f"{work}/clean").collect()) == once
     assert sorted(streams.read_monthly(spark, f"{work}/monthly").collect()) == months_once
+
+
+@pytest.mark.parametrize("cuts", [[12], [5, 12], [1, 3, 4, 9, 12]])
+def test_order_timing_doesnt_depend_on_batches(spark, rules, cuts):
+    code_categories, _ = rules
+    # Made-up lines: 540002 comes twice, and an earlier minute of it arrives late and moves it to hour 9.
+    rows = [r[:5] + (r[5].replace("01.05.2011", "05.01.2011"),) + r[6:] for r in ROWS[:9] + ROWS[10:]]
+    rows.append(_row(13, "540002", "POST", "POSTAGE", "1", "05.01.2011 9:59", "2.00", None, "eire"))
+    work = tempfile.mkdtemp(prefix="timing-test-")
+    os.makedirs(f"{work}/arrivals")
+    start = 0
+    for n, end in enumerate(cuts):
+        _arrive(spark, f"{work}/arrivals", rows[start:end], f"part{n}")
+        start = end
+        # Each part is read by a query of its own that goes on from the checkpoint.
+        orders.start_order_timing(streams.read_line_stream(spark, f"{work}/arrivals"), code_categories,
+                                  f"{work}/grid", f"{work}/checkpoint").awaitTermination()
+    got = [tuple(r) for r in orders.read_order_timing(spark, f"{work}/grid").collect()]
+    # 12.01.2010 was a Tuesday, 12.03.2010 a Friday, 05.01.2011 a Wednesday.
+    assert got == [(2, "Tuesday", 8, 2, 1), (3, "Wednesday", 9, 1, 0), (5, "Friday", 11, 1, 0), (5, "Friday", 12, 1, 0)]
