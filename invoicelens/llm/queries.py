@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 from .common import read_table
+from .conversation_repair import repair_conversations
 from .exact_duplicates import exact_duplicates
 from .near_duplicates import near_duplicate_groups
 from .nearest_vectors import nearest_vectors
@@ -79,6 +80,18 @@ def edited_token_counts(documents: DataFrame) -> DataFrame:
                                               F.length("text").alias("n_chars"))
 
 
+def repaired_conversations(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of each conversation in ``ids``, those without any row included."""
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    found = repair_conversations(rows).withColumn("repaired", F.array_join(lines, "\n"))
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    same = ids["conv_id"].eqNullSafe(found["conv_id"])
+    return ids.join(found, same, "left").select(
+        ids["conv_id"], *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in counts],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.sha2(F.coalesce("repaired", F.lit("")), 256).alias("repaired_sha256"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their five-word shingles."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), percent=85)
