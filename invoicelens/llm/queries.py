@@ -13,6 +13,7 @@ from ..session import new_work_dir
 from .common import read_table
 from .conversation_repair import repair_conversations
 from .exact_duplicates import exact_duplicates
+from .language_profiles import fit_language_profiles, identify_languages
 from .near_duplicates import near_duplicate_groups
 from .nearest_vectors import nearest_vectors
 from .piece_encoding import decode_tokens, encode_texts, read_model
@@ -115,3 +116,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     field = fit_line_field(documents, read_table(spark, folder, "labels").where(~held_out))
     return quality_scores(documents.select("doc_id", "text"), field).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learnt from two thirds of them."""
+    documents = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    profiles = fit_language_profiles(documents.where(~held_out))
+    return identify_languages(documents.select("doc_id", "text"), profiles).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
