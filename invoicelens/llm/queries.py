@@ -84,13 +84,14 @@ def edited_token_counts(documents: DataFrame) -> DataFrame:
 def repaired_conversations(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """Faults and cheapest repair of each conversation in ``ids``, those without any row included."""
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
-    found = repair_conversations(rows).withColumn("repaired", F.array_join(lines, "\n"))
     counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    found = repair_conversations(rows).select(
+        "conv_id", *counts, "audit", F.sha2(F.array_join(lines, "\n"), 256).alias("digest"))
     same = ids["conv_id"].eqNullSafe(found["conv_id"])
     return ids.join(found, same, "left").select(
         ids["conv_id"], *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in counts],
         F.coalesce("audit", F.lit("")).alias("audit"),
-        F.sha2(F.coalesce("repaired", F.lit("")), 256).alias("repaired_sha256"))
+        F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
