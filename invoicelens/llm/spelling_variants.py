@@ -27,13 +27,15 @@ LEAST_COUNT = 2
 DOMINANCE = 10
 # Marks the end of a word in the tries; it isn't a letter.
 END = "|"
+# Down to this depth the levels of the tries are one letter apart.
+ONE_APART = 32
 
 
 def level_depths(longest: int) -> list[int]:
-    """Depth of each level: one letter apart at first, further apart beyond 32, so that long words have few."""
+    """Depth of each level: one letter apart at first, further apart later, so that long words have few."""
     depths = [0]
     while depths[-1] <= longest:
-        depths.append(depths[-1] + max(1, depths[-1] // 16))
+        depths.append(depths[-1] + max(1, 2 * depths[-1] // ONE_APART))
     return depths
 
 
@@ -61,11 +63,14 @@ def trie_edges(spellings: DataFrame, depths: list[int]) -> DataFrame:
 
     ``following`` has a bit for each letter that comes after the label in some word.
     """
-    steps = F.array(*[F.struct(F.lit(i).alias("level"), F.lit(a).alias("start"), F.lit(b).alias("stop"))
-                      for i, (a, b) in enumerate(zip(depths, depths[1:]))])
+    depth = F.array(*map(F.lit, depths))
     length = F.length("spelling")  # with the end mark
-    needed = F.filter(steps, lambda s: (s["start"] < length) & (s["stop"] > F.floor((length - 1) / 2)))
-    at = spellings.select("side", "spelling", F.explode(needed).alias("at")).select("side", "spelling", "at.*")
+    middle = F.floor((length - 1) / 2).cast("int")
+    levels = F.when(length <= ONE_APART, F.sequence(middle, length - 1)).otherwise(F.filter(
+        F.sequence(F.lit(0), F.lit(len(depths) - 2)),
+        lambda level: (F.get(depth, level) < length) & (F.get(depth, level + 1) > middle)))
+    at = (spellings.select("side", "spelling", F.explode(levels).alias("level"))
+          .withColumn("start", F.get(depth, F.col("level"))).withColumn("stop", F.get(depth, F.col("level") + 1)))
     letter = F.substring("spelling", F.col("stop") + 1, F.lit(1))
     return (at.select("level", node(F.col("start")).alias("node"),
                       F.substring("spelling", F.col("start") + 1, F.col("stop") - F.col("start")).alias("label"),
@@ -91,10 +96,14 @@ def next_states(frontier: DataFrame, edges: DataFrame, width: int) -> DataFrame:
 
     def one_edit(text: Column) -> Column:
         return F.levenshtein(text, label, 1) == 1
+    # For labels of one letter, a skip leads to the letter after it, and any other letter is a replacement.
+    replaced = F.lit(True) if width == 1 else (F.length(own) == F.length(label)) & one_edit(own)
+    shorter = (F.substring(longer, 2, 1) == label if width == 1
+               else (F.length(longer) == F.length(label) + 1) & one_edit(longer))
     after, skipped = F.col("place") + F.length("label"), F.col("place") + F.length("label") + 1
     follows = ~unspent & (own == label) & goes_on(after)
-    replaces = unspent & (F.length(own) == F.length("label")) & (own < label) & goes_on(after) & one_edit(own)
-    skips = unspent & (F.length(longer) == F.length("label") + 1) & goes_on(skipped) & one_edit(longer)
+    replaces = unspent & (own < label) & goes_on(after) & replaced
+    skips = unspent & shorter & goes_on(skipped)
     places = F.array_compact(F.array(F.when(follows | replaces, after), F.when(skips, skipped)))
     return (frontier.join(edges, "node").where(follows | replaces | skips)
             .select("side", "spelling", F.explode(places).alias("place"), F.col("child").alias("node"), "label"))
