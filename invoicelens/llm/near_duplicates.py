@@ -236,14 +236,18 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
                                              F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("volume"))
                .where("centre < last").drop("last"))
     shared = written(members.drop("n_shingles").join(buckets, "bucket"), "shared-buckets")
+    # Only these documents can be linked. Their texts are picked out once; the ids are written first,
+    # so that Spark knows how few they are and needn't move the other texts.
+    ids = written(shared.select("doc_id").distinct(), "candidates")
+    candidates = written(texts.join(ids, "doc_id", "left_semi"), "candidate-texts")
     pair = [F.col("doc_id").alias("a"), F.col("centre").alias("b")]
     # Most members of a group share the smallest centre, so one pair each joins them.
     nearest = shared.where("doc_id <> centre").groupBy("doc_id").agg(F.min("centre").alias("centre")).select(*pair)
-    links = written(_confirmed(_agreeing(nearest, heads, least), texts, words, percent), "links")
+    links = written(_confirmed(_agreeing(nearest, heads, least), candidates, words, percent), "links")
     labelled = _labelled(shared, links)
     centres = labelled.where("doc_id = centre").select("bucket", F.col("component").alias("of_centre"))
     stars = labelled.join(centres, "bucket").where("component <> of_centre").select(*pair).distinct()
-    links = links.union(written(_confirmed(_agreeing(stars, heads, least), texts, words, percent), "further-links"))
+    links = links.union(written(_confirmed(_agreeing(stars, heads, least), candidates, words, percent), "further-links"))
 
     labelled = _labelled(shared, links)
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
@@ -255,7 +259,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
              .select("bucket", "low", "high", F.xxhash64("bucket", "low", "high").alias("cell"), "part", "doc_id", "component")
              .join(heads.select("doc_id", "bins", "bands"), "doc_id"))
     met = open_.groupBy("bucket", "low", "high").applyInArrow(_across(least), "cell long, doc_id long, partners array<long>")
-    more = (met.join(texts, "doc_id").groupBy("cell")
+    more = (met.join(candidates, "doc_id").groupBy("cell")
             .applyInArrow(_confirm_cell(words, percent), "a long, b long"))
 
     groups = connected_components(links.union(more).union(copies))
