@@ -69,8 +69,8 @@ def archived_pages(spark: SparkSession, archives: DataFrame, id_header: str) ->
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     mixed = mix_sources(read_table(spark, folder, "documents"))
-    return mixed.select("doc_id", "source", "mix.size", "mix.source_size", "mix.target",
-                        (F.col("mix.copies") * F.col("mix.size")).alias("taken"))
+    return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target",
+                        (F.col("mix.copies") * F.col("mix.size")).alias("taken"), "source")
 
 
 def edited_token_counts(documents: DataFrame) -> DataFrame:

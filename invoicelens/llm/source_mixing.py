@@ -94,10 +94,11 @@ def mix_sources(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sou
     body = text_or_empty(text)
     weight = letter_share(body) if quality is None else F.coalesce(quality, F.lit(0.0))
     # A missing source sorts after all others and is equal to itself.
-    marked = (docs.withColumn("source_key", F.struct(F.col(source).isNull().alias("missing"),
-                                                     F.coalesce(F.col(source), F.lit("")).alias("name")))
-              .withColumn("mix", F.struct(word_count(F.col(text)).alias("size"),
-                                          _draw(body, F.col(doc_id), weight, seed).alias("key"))))
+    # The rows travel as one column, so that their names can't clash with those used here.
+    marked = docs.select(
+        F.struct("*").alias("row"),
+        F.struct(F.col(source).isNull().alias("missing"), F.coalesce(F.col(source), F.lit("")).alias("name")).alias("source_key"),
+        F.struct(word_count(F.col(text)).alias("size"), _draw(body, F.col(doc_id), weight, seed).alias("key")).alias("mix"))
     drawn = written(marked.select("source_key", F.col("mix.size").alias("size"), F.col("mix.key").alias("key")),
                     "mix-keys").withColumn("cell", _cell(F.col("key")))
     cells = drawn.groupBy("source_key", "cell").agg(F.sum("size").alias("in_cell"))
@@ -121,10 +122,11 @@ def mix_sources(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sou
                     (F.col("rest") - F.coalesce("last.reached", "before")).alias("gap")))
     taken = (_cell(F.col("key")) < F.col("cell")) | (F.col("key") <= F.coalesce("last_key", F.lit(-1.0)))
     # The next document is too large for what is left; others fill it. Of equally large ones the first are
-    # taken, so no more of a size than fit together can be among them. Shares narrow down large sources first.
+    # taken, so no more of a size than fit together can be among them. Shares narrow down large sources first;
+    # they are dealt out anew, since the join may have put a whole source in one task.
     filler = (drawn.drop("cell").join(last, "source_key").where(~taken & (F.col("size") > 0) & (F.col("size") <= F.col("gap")))
-              .groupBy("source_key", "gap", "key").agg(F.sum("size").alias("size"))
-              .withColumn("share", F.pmod(F.xxhash64("key"), F.lit(SHARES))))
+              .withColumn("share", F.pmod(F.xxhash64("key"), F.lit(SHARES))).repartition("source_key", "share")
+              .groupBy("source_key", "share", "gap", "key").agg(F.sum("size").alias("size")))
     for group in (["source_key", "size", "share"], ["source_key", "size"]):
         nth = F.row_number().over(Window.partitionBy(*group).orderBy("key"))
         filler = filler.withColumn("nth", nth).where(F.col("nth") * F.col("size") <= F.col("gap"))
@@ -137,4 +139,4 @@ def mix_sources(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sou
     copies = F.col("epochs") + F.coalesce(again, F.lit(False)).cast("long")
     return (marked.join(plan, "source_key")
             .withColumn("mix", F.struct("mix.size", "source_size", "target", copies.alias("copies")))
-            .select(*[c for c in docs.columns if c != "mix"], "mix"))
+            .select(*[F.col("row").getField(c).alias(c) for c in docs.columns if c != "mix"], "mix"))

@@ -59,6 +59,14 @@ def test_empty_table_and_counts(spark):
     assert [r[0] for r in texts.select(word_count(F.col("t"))).collect()] == [0, 0, 0, 2, 1]
 
 
+def test_extra_columns_come_back_unchanged(spark):
+    names = ["target", "cell", "source_key", "source_size", "epochs", "last_key", "filler_keys", "row", "key", "share"]
+    docs = spark.range(50).selectExpr("id as doc_id", "'a b c' as text", "'s' as source", *[f"id + {i} as {n}" for i, n in enumerate(names)])
+    got = mix_sources(docs)
+    assert got.columns == [*docs.columns, "mix"]
+    assert sorted(got.drop("mix").collect()) == sorted(docs.collect())
+
+
 def test_long_document_leaves_no_gap(spark):
     sizes = [1000] + [20 + i % 7 for i in range(87)]
     rows = [(100 * n + i, "word " * size, f"s{n:02}") for n in range(12) for i, size in enumerate(sizes)]
