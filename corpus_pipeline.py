@@ -20,21 +20,38 @@ from invoicelens.llm.queries import QUALITY_THRESHOLD
 from invoicelens.llm.source_mixing import mix_sources
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Each document as one column ``row``, beside the columns that the stages use.
+
+    Whatever a stage adds can't clash with other columns of the documents then.
+    """
+    return docs.select(F.struct("*").alias("row"), *[c for c in ("doc_id", "text", "source") if c in docs.columns])
+
+
+def unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The documents in ``rows`` with their own columns."""
+    return rows.select(*[F.col("row").getField(c).alias(c) for c in docs.columns])
+
+
+def with_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Packed documents with the score of a classifier fitted on the labelled ones of ``folder``."""
+    field = fit_line_field(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return quality_scores(packed(docs), field)
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier, fitted on the labelled ones, doesn't reject."""
-    field = fit_line_field(docs, read_table(spark, folder, "labels"))
-    return quality_scores(docs, field).where(F.col("score") >= QUALITY_THRESHOLD).select(*docs.columns)
+    """Documents that the quality classifier doesn't reject."""
+    return unpacked(with_quality(spark, docs, folder).where(F.col("score") >= QUALITY_THRESHOLD), docs)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group with identical texts."""
     kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text"))
-    digest = F.sha2(text_or_empty("text"), 256)
-    rows = docs.withColumn("digest", digest)
+    rows = packed(docs).withColumn("digest", F.sha2(text_or_empty("text"), 256))
     rows = rows.join(kept, rows["doc_id"].eqNullSafe(kept["kept_id"]) & (rows["digest"] == kept["kept_text"]), "left_semi")
     # Rows that repeat both id and text can't be told apart by the join.
     once = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy("digest"))
-    return rows.withColumn("copy", once).where("copy = 1").select(*docs.columns)
+    return unpacked(rows.withColumn("copy", once).where("copy = 1"), docs)
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,10 +61,10 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    mixed = mix_sources(docs)
-    return (mixed.where("mix.copies > 0").withColumn("mix", F.explode(F.sequence(F.lit(1).cast("long"), "mix.copies")))
-            .select(*docs.columns))
+    """Documents as often as the mix of sources takes them, good ones first."""
+    mixed = mix_sources(with_quality(spark, docs, folder), quality=F.col("score"))
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), "mix.copies"))
+    return unpacked(mixed.where("mix.copies > 0").withColumn("copy", copies), docs)
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
