@@ -31,11 +31,11 @@ def text_or_empty(column: str | Column) -> Column:
 def word_count(text: Column) -> Column:
     """Number of words; 0 for NULL and for text of white space only.
 
-    White space shrinks to single spaces between words, whose bytes are then counted.
+    Each word shrinks to one letter with the white space after it, and the letters are counted.
     """
-    squeezed = F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]+", " "))
-    spaces = F.octet_length(squeezed) - F.octet_length(F.replace(squeezed, F.lit(" "), F.lit("")))
-    return F.when(F.octet_length(squeezed) > 0, spaces + 1).otherwise(0).cast("long")
+    space = r"\x20\x09-\x0D"
+    words = F.regexp_replace(F.ltrim(text, F.lit(" \t\n\x0b\f\r")), f"[^{space}]++[{space}]*+", "w")
+    return F.coalesce(F.octet_length(words), F.lit(0)).cast("long")
 
 
 def groups_for(df: DataFrame, column: str, bytes_per_group: int) -> int:
