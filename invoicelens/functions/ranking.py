@@ -53,9 +53,22 @@ def cumulative_before(df: DataFrame, order: list, weight: str | None, out: str)
 
 
 def assign_positions(df: DataFrame, order: list, out: str) -> DataFrame:
-    """Dense 1-based position of each row in the total order ``order`` (surrogate keys)."""
-    return cumulative_before(df, order, None, "_before").withColumn(
-        out, (F.col("_before") + 1).cast("bigint")).drop("_before")
+    """Dense 1-based position of each row in the total order ``order`` (surrogate keys).
+
+    Rows move once, into sorted range partitions. A row's place in its partition comes from
+    ``monotonically_increasing_id``, which holds the partition in its upper bits and the row's
+    number in the lower 33.
+    """
+    cols = _sort_cols(order)
+    checkpoint_root(df.sparkSession)
+    placed = (df.repartitionByRange(_num_partitions(df), *cols).sortWithinPartitions(*cols)
+              .withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+              .withColumn("_pid", F.shiftright("_row", 33)))
+    # One row per range partition.
+    offsets = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).select("_pid", F.coalesce(
+        F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    number = F.col("_off") + F.col("_row").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return placed.join(F.broadcast(offsets), "_pid").withColumn(out, number.cast("bigint")).drop("_pid", "_row", "_off")
 
 
 def rank_within_groups(df: DataFrame, keys: list[str], order: str, out: str) -> DataFrame:

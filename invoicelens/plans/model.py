@@ -107,10 +107,13 @@ _MODELS: dict[tuple[str, str], tuple[frozenset[str], StarModel]] = {}
 
 
 def _input_files(spark: SparkSession, base_dir: str) -> frozenset[str]:
-    """The files the model is built from; tables written anew have new ones."""
-    sources = SourceTables.load(spark, base_dir)
-    tables = (sources.retail_lines, sources.code_categories, sources.country_aliases)
-    return frozenset(name for table in tables for name in table.inputFiles())
+    """The files the model is built from; tables written anew have new ones.
+
+    Only names are listed: with a schema given, no file is opened.
+    """
+    names = ("retail_lines", "code_categories", "country_aliases")
+    tables = [spark.read.schema("listed string").parquet(f"{base_dir.rstrip('/')}/{name}.parquet") for name in names]
+    return frozenset(file for table in tables for file in table.inputFiles())
 
 
 def model_for(spark: SparkSession, base_dir: str) -> StarModel:

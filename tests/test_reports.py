@@ -71,3 +71,20 @@ def test_pairs_of_products(spark, data_root):
     assert {(r.stock_code_a, r.stock_code_b): r.orders_together for r in got} == counts
     one = got[0]
     assert one.lift == one.orders_together * len(orders) / (one.orders_a * one.orders_b)
+
+
+def test_errors_are_counted_per_file(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    files = {}
+    for line in spark.read.parquet(f"{folder}/extract_lines.parquet").collect():
+        counts = files.setdefault(line.source_file, [0, 0, 0, None])
+        if line.source_line == 1:
+            continue
+        error = judged(line.line_text)
+        counts[0] += 1
+        counts[1] += error == "field_count"
+        counts[2] += error == "quoting"
+        if error:
+            counts[3] = min(filter(None, (counts[3], line.source_line)))
+    got = {r[0]: list(r[1:]) for r in jobs.extract_file_errors(spark, folder).collect()}
+    assert got == files and any(counts[3] for counts in files.values())
