@@ -17,6 +17,7 @@ import hashlib
 import io
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from datetime import datetime
 
@@ -51,13 +52,29 @@ def _warc_date(digits: str) -> str | None:
         return None
 
 
+def unzipped(content: bytes) -> bytes:
+    """The text of a gzipped archive, whose records may be gzip members of their own; other content as it is.
+
+    Content that is cut off or damaged is returned as far as it can be read.
+    """
+    parts, rest = [], content
+    while rest.startswith(b"\x1f\x8b"):
+        member = zlib.decompressobj(wbits=31)
+        try:
+            parts.append(member.decompress(rest))
+        except zlib.error:
+            break
+        rest = member.unused_data
+    return b"".join(parts) if parts else content
+
+
 def parse_arc(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """Records of one ARC file: offset, header fields and block, the version block first.
 
     A line that is no header of the file's version is skipped. A block that ends before its
-    declared length is returned as far as it goes.
+    declared length is returned as far as it goes. Offsets in a gzipped file are those of its text.
     """
-    at, version = 0, 1
+    content, at, version = unzipped(content), 0, 1
     while at < len(content):
         end = content.find(b"\n", at)
         end = len(content) if end < 0 else end

@@ -52,3 +52,13 @@ def test_round_trip(spark, tmp_path):
 def test_cut_off_archive():
     whole = archive(1, [(b"http://a/1", b"2001", b"t", b"0123456789")])
     assert [r[2] for r in parse_arc(whole[:-5])][1] == b"012345"
+
+
+def test_gzipped_archives_give_the_same_records():
+    records = [(b"http://a/%d" % i, b"2001", b"t", http(b"page %d" % i, i)) for i in range(3)]
+    whole = archive(1, records)
+    cut = whole.index(b"http://a/1")
+    members = gzip.compress(whole[:cut]) + gzip.compress(whole[cut:])
+    want = list(parse_arc(whole))
+    assert len(want) == 4 and list(parse_arc(gzip.compress(whole))) == want == list(parse_arc(members))
+    assert list(parse_arc(members[:-20]))[:2] == want[:2]
