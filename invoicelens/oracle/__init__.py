@@ -24,6 +24,7 @@ def with_shared(body: str) -> str:
     if body.upper().startswith("WITH "):
         return body
     shared = _strip_comments((SQL_DIR / f"{SHARED}.sql").read_text())
+    # A body that starts with a comma adds steps of its own.
     return f"WITH {shared}\n{body}"
 
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import (approximate, baskets, bulk_sales, cleaning, cube, customers, dimensions, fact, orders, quality,
-                         reconcile, sales, segments)
+from ..operators import (approximate, baskets, bulk_sales, changes, cleaning, cube, customers, dimensions, fact, markets,
+                         orders, quality, reconcile, retention, sales, segments)
 from ..session import materialise, new_work_dir
 from ..sources import line_errors
 from ..sources import staging as staging_ops
@@ -315,6 +315,18 @@ def bulk_sale_review(spark, base):
     return bulk_sales.bulk_sale_review(m.merchandise_fact(), m.dim_customer, m.cancellation_origins())
 
 
+def market_concentration(spark, base):
+    """How far each country's sales rest on few customers and large orders."""
+    m = _m(spark, base)
+    return markets.market_concentration(m.merchandise_fact(), m.dim_customer, m.dim_country)
+
+
+def sales_change_drivers(spark, base):
+    """Each product's part in the change of net sales between complete months."""
+    m = _m(spark, base)
+    return changes.sales_change_drivers(m.merchandise_fact(), m.dim_date)
+
+
 def zero_price_unit_share(spark, base):
     return sales.zero_price_unit_share(_m(spark, base).merchandise_fact())
 
@@ -378,6 +390,18 @@ def segment_migration(spark, base):
     return segments.segment_migration(m.month_end_customers(), m.dim_date)
 
 
+def cohort_retention(spark, base):
+    """Orders and net value of the customers won in each month, month by month."""
+    m = _m(spark, base)
+    return retention.cohort_retention(m.merchandise_fact(), m.customer_history(), m.dim_customer, m.dim_date)
+
+
+def slowing_customers(spark, base):
+    """Each customer's present pause compared with their own ordering rhythm."""
+    m = _m(spark, base)
+    return retention.slowing_customers(m.customer_rfm(), retention.order_gaps(m.merchandise_fact(), m.dim_customer))
+
+
 def rfm_customer_value(spark, base):
     return customers.rfm_customer_value(customer_rfm(spark, base))
 
