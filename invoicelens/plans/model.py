@@ -2,19 +2,27 @@
 
 Each layer is written once per run as Parquet under the shared checkpoint folder and
 read back, so every downstream job scans compact columnar files instead of recomputing
-the duplicate ranking and the dimension builds.
+the duplicate ranking and the dimension builds. Clean layer and fact are stored by month
+(see ``plans.months``); the table ``contents`` of a model's folder, written last, lists their
+folders. ``publish_version`` then makes the model the one that readers get.
 """
 
 from __future__ import annotations
 
+import json
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import cancellations, cleaning, customers, dimensions, fact, orders, reconcile, segments
 from ..session import materialise, new_work_dir
 from ..sources.tables import SourceTables
+from .months import MonthlyTable, write_months
+
+CONTENTS_SCHEMA = "table_name string, table_schema string, folders map<string, string>"
 
 
 @dataclass
@@ -26,6 +34,8 @@ class StarModel:
     dim_date: DataFrame
     fact: DataFrame
     path: str
+    clean_months: MonthlyTable
+    fact_months: MonthlyTable
     derived: dict = field(default_factory=dict)
 
     @property
@@ -82,25 +92,47 @@ class StarModel:
 def build_model(spark: SparkSession, sources: SourceTables, out_dir: str | None = None) -> StarModel:
     """Staging → clean → four dimensions → fact, each written to ``out_dir`` (a fresh folder by default)."""
     base = out_dir or new_work_dir(spark, "model")
-    clean = materialise(cleaning.clean_transactions(sources.retail_lines, sources.code_categories,
-                                                    f"{base}/work"),
-                        f"{base}/clean_transactions")
+    clean_months = write_months(cleaning.clean_transactions(sources.retail_lines, sources.code_categories,
+                                                            f"{base}/work"), f"{base}/clean_transactions")
+    clean = clean_months.read(spark)
     d_item = materialise(dimensions.dim_item(clean), f"{base}/dim_item")
     d_customer = materialise(dimensions.dim_customer(clean), f"{base}/dim_customer")
     d_country = materialise(dimensions.dim_country(clean, sources.country_aliases), f"{base}/dim_country")
     d_date = materialise(dimensions.dim_date(clean), f"{base}/dim_date")
     keyed = materialise(fact.keyed_lines(clean, d_item, d_customer, d_country, d_date), f"{base}/work/keyed_lines")
-    f = materialise(fact.number_lines(keyed), f"{base}/fact_transactions")
-    return StarModel(clean, d_item, d_customer, d_country, d_date, f, base)
+    return finish_model(spark, base, clean_months, write_months(fact.number_lines(keyed), f"{base}/fact_transactions"))
+
+
+def finish_model(spark: SparkSession, path: str, clean_months: MonthlyTable, fact_months: MonthlyTable) -> StarModel:
+    """List the month folders of a model whose dimensions lie in ``path``, which completes it, and open it."""
+    tables = {"clean_transactions": clean_months, "fact_transactions": fact_months}
+    rows = [(name, table.schema.json(), table.folders) for name, table in tables.items()]
+    spark.createDataFrame(rows, CONTENTS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/contents")
+    return open_model(spark, path)
 
 
 def open_model(spark: SparkSession, path: str) -> StarModel:
-    """Open a model written by ``build_model``."""
-    def read(name: str) -> DataFrame:
-        return spark.read.parquet(f"{path}/{name}")
+    """Open a complete model: one written by ``build_model`` or merged from another."""
+    tables = {row.table_name: MonthlyTable(T.StructType.fromJson(json.loads(row.table_schema)), row.folders)
+              for row in spark.read.schema(CONTENTS_SCHEMA).parquet(f"{path}/contents").collect()}
+    clean, lines = tables["clean_transactions"], tables["fact_transactions"]
+    dims = [spark.read.parquet(f"{path}/{name}") for name in ("dim_item", "dim_customer", "dim_country", "dim_date")]
+    return StarModel(clean.read(spark), *dims, lines.read(spark), path, clean, lines)
+
+
+def publish_version(spark: SparkSession, model: StarModel, root: str) -> None:
+    """Make ``model`` the current one of ``root``: a single row is added, so readers see the old or the new model.
+
+    One job at a time may publish to a root.
+    """
+    row = spark.createDataFrame([(time.time_ns(), model.path)], "version bigint, path string")
+    row.coalesce(1).write.mode("append").parquet(f"{root}/versions")
+
 
-    return StarModel(read("clean_transactions"), read("dim_item"), read("dim_customer"),
-                     read("dim_country"), read("dim_date"), read("fact_transactions"), path)
+def current_model(spark: SparkSession, root: str) -> StarModel:
+    """The model published last to ``root``."""
+    versions = spark.read.parquet(f"{root}/versions")
+    return open_model(spark, versions.agg(F.max_by("path", "version")).first()[0])
 
 
 _MODELS: dict[tuple[str, str], tuple[frozenset[str], StarModel]] = {}
