@@ -16,8 +16,9 @@ from ..session import materialise, new_work_dir
 from ..sources import line_errors
 from ..sources import staging as staging_ops
 from ..sources.tables import SourceTables, read_staging, read_table
+from . import arrivals
 from . import model as model_plans
-from . import publish
+from . import publish, redelivery
 from .model import StarModel, model_for
 
 
@@ -181,6 +182,20 @@ def build_star_schema(spark, base, out_dir: str | None = None):
     return built.fact
 
 
+def load_arrived_files(spark, base, out_dir: str | None = None):
+    """Take arrived extract files into staging and star schema; what became of each file's lines."""
+    target = out_dir or new_work_dir(spark, "arrived-files")
+    arrivals.load_arrived_files(spark, _m(spark, base), SourceTables.load(spark, base),
+                                read_table(spark, base, "extract_lines"), target)
+    return spark.read.parquet(f"{target}/arrived_files")
+
+
+def replace_redelivered_files(spark, base, out_dir: str | None = None):
+    """The fact after every file delivered again has taken the place of its earlier load."""
+    target = out_dir or new_work_dir(spark, "redelivered")
+    return redelivery.replay_deliveries(spark, SourceTables.load(spark, base), target).fact.drop("transaction_key")
+
+
 def dim_item(spark, base):
     return _m(spark, base).dim_item
 
