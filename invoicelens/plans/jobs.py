@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import (approximate, baskets, bulk_sales, changes, cleaning, cube, customers, dimensions, fact, markets,
-                         orders, quality, reconcile, retention, sales, segments)
+                         orders, quality, recommendations, reconcile, retention, sales, segments)
 from ..session import materialise, new_work_dir
 from ..sources import line_errors
 from ..sources import staging as staging_ops
@@ -417,6 +417,12 @@ def slowing_customers(spark, base):
     return retention.slowing_customers(m.customer_rfm(), retention.order_gaps(m.merchandise_fact(), m.dim_customer))
 
 
+def product_recommendations(spark, base):
+    """The ten products that each customer is likeliest to buy next, among those they never bought."""
+    m = _m(spark, base)
+    return recommendations.next_products(recommendations.purchases(m.merchandise_fact(), m.dim_customer))
+
+
 def rfm_customer_value(spark, base):
     return customers.rfm_customer_value(customer_rfm(spark, base))
 
