@@ -4,7 +4,8 @@ A table projects every vector on a few random directions and cuts each into cell
 width; the cells of a vector name its bucket. A neighbour of a query may lie across a cell
 edge, so the query visits further buckets in the order of their estimated chance to hold a
 neighbour, until the chances of those visited add up to the wanted share. Candidates of all
-tables are ranked by exact distance.
+tables are ranked by exact distance. Larger tables get smaller buckets, as long as a bounded
+number of them makes up that share; a query that would need more is compared with all rows.
 
 Buckets lie on shelves, named by their first cells, and long shelves are cut into parts of
 bounded size. A query is sent once to each part that holds buckets it visits.
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ SAMPLE = 2000
 SHELF_CELLS = 3
 PART_ROWS = 20_000
 MOST_BUCKETS = 4096
+MOST_CELLS = 31  # two bits each in a bucket's code
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -51,7 +53,7 @@ class Hashing:
         return ((np.clip(cells, -2, 1) + 2).astype(np.int64) << shifts).sum(axis=-1)
 
     def visits(self, vector: np.ndarray, table: int) -> np.ndarray:
-        """Codes of the buckets to visit, likeliest first."""
+        """Codes of the buckets to visit, likeliest first; none if too few of them can be listed."""
         place = self.places(vector[None], table)[0]
         # How far apart a query and a neighbour at that reach lie on each direction, in cells.
         length = np.linalg.norm(self.directions[table], axis=1) / math.sqrt(len(vector))
@@ -67,13 +69,24 @@ class Hashing:
                 best = np.argpartition(-chance, MOST_BUCKETS)[:MOST_BUCKETS]
                 chance, code = chance[best], code[best]
         order = np.argsort(-chance, kind="stable")
-        return code[order[:np.searchsorted(np.cumsum(chance[order]), self.wanted) + 1]]
+        count = np.searchsorted(np.cumsum(chance[order]), self.wanted) + 1
+        return code[order[:count]] if count <= len(order) else code[:0]
+
+    def first_cells(self, projections: int) -> Hashing:
+        """The same tables with fewer cells for each vector, hence larger buckets."""
+        return replace(self, directions=self.directions[:, :projections], offsets=self.offsets[:, :projections],
+                       widths=self.widths[:, :projections])
+
+    def reaches(self, vectors: np.ndarray) -> bool:
+        """Whether all but a hundredth of the vectors get the buckets that they have to visit."""
+        tables = len(self.directions)
+        return sum(len(self.visits(v, i % tables)) == 0 for i, v in enumerate(vectors)) <= len(vectors) // 100
 
 
 def fit_hashing(sample: np.ndarray, rows: int, recall: float, tables: int = TABLES, seed: int = 11) -> Hashing:
     """Choose directions at random, widths from the spread of a sample, more cells for more rows."""
     rng = np.random.default_rng(seed)
-    projections = int(np.clip(math.log2(max(rows, 8) / 4), 1, 16))
+    projections = int(np.clip(math.log2(max(rows, 8) / 4), 1, MOST_CELLS))
     directions = rng.standard_normal((tables, projections, sample.shape[1]))
     spots = np.einsum("nd,tpd->tpn", sample, directions)
     widths = np.maximum(2.8 * spots.std(axis=2), 1e-12)
@@ -83,7 +96,11 @@ def fit_hashing(sample: np.ndarray, rows: int, recall: float, tables: int = TABL
         distance = np.sort(np.sqrt(((sample - query) ** 2).sum(axis=1)))
         near.append(distance[min(10, len(distance) - 1)])
     # Each table finds a neighbour on its own chance; together they reach the recall.
-    return Hashing(directions, offsets, widths, max(float(np.median(near)), 1e-12), 1 - (1 - recall) ** (1 / tables))
+    hashing = Hashing(directions, offsets, widths, max(float(np.median(near)), 1e-12), 1 - (1 - recall) ** (1 / tables))
+    while projections > 1 and not hashing.reaches(sample[:100]):
+        projections -= 1
+        hashing = hashing.first_cells(projections)
+    return hashing
 
 
 def _vectors(column: pa.Array) -> np.ndarray:
@@ -109,6 +126,10 @@ def _plan_visits(hashing: Hashing, bits: int):
                 shelves, visited = [], []
                 for t in range(len(hashing.directions)):
                     codes = np.sort(hashing.visits(vector, t))
+                    if not len(codes):
+                        # Without results the query is compared with all rows later.
+                        shelves, visited = [], []
+                        break
                     names, first = np.unique(codes >> bits, return_index=True)
                     shelves.extend(names * TABLES + t)
                     visited.extend(np.split(codes, first[1:]))
@@ -133,9 +154,9 @@ def _rank(k: int):
                 if visits.is_valid:
                     visited = visits.values.to_numpy()
                     at = np.minimum(np.searchsorted(visited, code), len(visited) - 1)
-                    near = np.flatnonzero((visited[at] == code) & (ids != query_id))
+                    near = np.flatnonzero(visited[at] == code)
                 else:
-                    near = np.flatnonzero(ids != query_id)
+                    near = np.arange(len(ids))
                 score = np.sqrt(((vectors[near] - query.astype(np.float64)) ** 2).sum(axis=1))
                 best = np.lexsort((ids[near], score))[:k]
                 found[0].append(np.full(len(best), query_id))
@@ -182,7 +203,10 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, recall: f
     # Of equal vectors only the first k + 1 ids can be among any query's k nearest.
     equal = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("vec_id")
     stored = rows.withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= k + 1).select("vec_id", "vector")
-    queries = rows.where("is_query").select("vec_id", "vector")
+    # Equal queries are searched once, under a number of their own. One row more than wanted is
+    # found, as each query then leaves itself out.
+    asking = rows.where("is_query").select(F.col("vec_id").alias("query_id"), "vector")
+    queries = written(asking.select("vector").distinct().withColumn("vec_id", F.monotonically_increasing_id()), "queries")
 
     known = np.array([r.vector for r in fitted if len(r.vector) == length], dtype=np.float64)
     hashing = fit_hashing(known, rows.count(), recall)
@@ -196,14 +220,19 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, recall: f
     def search(asked: DataFrame) -> DataFrame:
         sent = asked.join(parts, "shelf").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
         return _top(sent.select("shelf", "part", "codes", "vec_id", "vector").groupBy("shelf", "part").cogroup(
-            shelved.groupBy("shelf", "part")).applyInArrow(_rank(k), FOUND), k)
+            shelved.groupBy("shelf", "part")).applyInArrow(_rank(k + 1), FOUND), k + 1)
 
-    visits = queries.repartition("vec_id").mapInArrow(
+    # Few rows with much work each: a fixed number of tasks, which Spark doesn't merge by size.
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    visits = queries.repartition(tasks, "vec_id").mapInArrow(
         _plan_visits(hashing, bits), f"shelf long, codes array<long>, vec_id long, vector {kind}")
     found = written(search(visits), "neighbours")
-    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    full = found.where(F.col("rank") == k + 1).select(F.col("query_id").alias("vec_id"))
     # Every vector lies on one shelf of the first table.
     everywhere = parts.where(F.col("shelf") % TABLES == 0).select("shelf")
     short = (queries.join(full, "vec_id", "left_anti").crossJoin(everywhere)
              .withColumn("codes", F.lit(None).cast("array<long>")))
-    return found.join(full.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").union(search(short))
+    found = found.join(full.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").union(search(short))
+    found = found.select(F.col("query_id").alias("searched"), "vec_id", "score")
+    members = asking.join(queries.withColumnRenamed("vec_id", "searched"), "vector").select("searched", "query_id")
+    return _top(members.join(found, "searched").where("vec_id != query_id").select("query_id", "vec_id", "score"), k)

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from invoicelens.llm.nearest_vectors import nearest_vectors
+from invoicelens.llm.nearest_vectors import fit_hashing, nearest_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -43,3 +43,24 @@ def test_odd_rows(spark):
     got = nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 100 == 0).collect()
     assert sorted((r.query_id, r["rank"], r.vec_id) for r in got) == [(0, 1, 1), (0, 2, 2)]
     assert nearest_vectors(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
+
+
+def test_equal_queries_and_repeated_ids(spark):
+    rng = np.random.default_rng(8)
+    common = [1.0, 2.0, 3.0]
+    rows = [(i, common, 0) for i in range(60)] + [(i, rng.standard_normal(3).tolist(), 0) for i in range(60, 90)]
+    rows += [(3, [50.0, 50.0, 50.0], 0)] * 2  # an id with two vectors, one of them twice
+    got = {}
+    for r in nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") < 60).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    for q in range(60):
+        assert got[q] == [(i, 0.0) for i in range(12) if i != q][:10]
+
+
+def test_visited_buckets_reach_the_wanted_share_in_tables_of_any_size():
+    rng = np.random.default_rng(5)
+    sample = rng.standard_normal((500, 32))
+    for rows in (5, 10_000, 1_000_000, 10**10):
+        hashing = fit_hashing(sample, rows, 0.92)
+        missing = [v for v in sample[:100] if not len(hashing.visits(v, 0))]
+        assert len(missing) <= 4
