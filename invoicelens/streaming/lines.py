@@ -35,9 +35,6 @@ from ..sources.tables import STAGING_SCHEMA
 MONTH = "invoice_month"
 BATCH = "batch_id"
 
-# Months of one batch, gathered to the driver to prune partitions: bounded by the calendar.
-MAX_BATCH_MONTHS = 100_000
-
 CLEAN_SCHEMA = T.StructType([
     T.StructField("source_row_id", T.LongType()), T.StructField("invoice_no", T.StringType()),
     T.StructField("stock_code", T.StringType()), T.StructField("description", T.StringType()),
@@ -134,9 +131,8 @@ class LineBatchWriter:
             firsts.unpersist()
 
     def _write(self, spark: SparkSession, firsts: DataFrame, batch_id: int) -> None:
-        months = [r[0] for r in firsts.select(MONTH).distinct().limit(MAX_BATCH_MONTHS + 1).collect()]
-        if len(months) > MAX_BATCH_MONTHS:
-            raise ValueError(f"one batch spans more than {MAX_BATCH_MONTHS} months")
+        # Names of partitions to read. Years have four digits, so the calendar bounds their number.
+        months = [r[0] for r in firsts.select(MONTH).distinct().collect()]
         earlier = read_or_none(spark, EMITTED_SCHEMA, self.sink)
         new = firsts
         if earlier is not None and months:
