@@ -4,8 +4,10 @@ import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from test_rules import rules_df, staging
 
 from invoicelens.functions.ranking import assign_positions, band_limits, band_of, rank_within_groups
+from invoicelens.operators.cleaning import DUPLICATE_KEYS, classified_lines, rank_copies, with_duplicate_keys
 from invoicelens.operators.sales import exact_median
 
 
@@ -46,3 +48,17 @@ def test_exact_median(spark):
         n = len(s)
         expected = s[n // 2] if n % 2 else (s[n // 2 - 1] + s[n // 2]) / 2
         assert exact_median(df, "v").collect()[0]["median"] == expected
+
+
+def test_lines_move_once_when_copies_are_ranked(spark):
+    rnd = random.Random(5)
+    rows = [{"invoice_no_raw": rnd.choice(["1", "2", None]), "description_raw": rnd.choice(["Cafe", "CAF\u00c9", None]),
+             "invoice_date_raw": rnd.choice(["1.12.2010 8:26", "x"])} for _ in range(200)]
+    lines = with_duplicate_keys(classified_lines(staging(spark, rows), rules_df(spark))).localCheckpoint()
+    rank = F.row_number().over(Window.partitionBy(*DUPLICATE_KEYS).orderBy("source_row_id"))
+    want = sorted(map(tuple, lines.select("source_row_id", rank).collect()))
+    for large in (20, 1_000):  # groups cut into several ranges, or none
+        ranked = rank_copies(lines, large)
+        assert sorted(map(tuple, ranked.select("source_row_id", "duplicate_rank").collect())) == want
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
