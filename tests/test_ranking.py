@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from test_rules import rules_df, staging
 
 from invoicelens.functions.ranking import assign_positions, band_limits, band_of, rank_within_groups
+from invoicelens.operators import cleaning
 from invoicelens.operators.cleaning import DUPLICATE_KEYS, classified_lines, rank_copies, with_duplicate_keys
 from invoicelens.operators.sales import exact_median
 
@@ -62,3 +63,15 @@ def test_lines_move_once_when_copies_are_ranked(spark):
         assert sorted(map(tuple, ranked.select("source_row_id", "duplicate_rank").collect())) == want
     plan = ranked._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_only_lines_that_may_repeat_are_moved(spark, monkeypatch):
+    rows = [{"quantity_raw": str(i % 180)} for i in range(200)]
+    lines = with_duplicate_keys(classified_lines(staging(spark, rows), rules_df(spark))).localCheckpoint()
+    hashed = lines.withColumn("copy_hash", F.xxhash64(*DUPLICATE_KEYS))
+    hashes = cleaning.repeated_hashes(lines)
+    moved = {r.quantity for r in cleaning.with_copy_mark(hashed, hashes).where("may_repeat").collect()}
+    assert set(range(20)) <= moved and len(moved) < 30
+    monkeypatch.setattr(cleaning, "LISTED", 5)  # more repeated lines than the filter may name
+    ranks = {r.source_row_id: r.duplicate_rank for r in rank_copies(lines).collect()}
+    assert ranks == {i: 1 if i <= 180 else 2 for i in range(1, 201)}
