@@ -4,10 +4,10 @@ Lines arrive as a file stream of staging rows. Each micro-batch is typed and cla
 with the same column expressions as the batch clean layer, then handled by
 ``foreachBatch``:
 
-* copies inside the batch collapse to the copy with the smallest row id (a partial
-  aggregation, so a hot line never lands whole in one task);
-* copies of lines emitted by earlier batches are dropped with an anti-join against the
-  emitted-lines table, reading only the invoice-month partitions the batch touches;
+* lines of the batch are ranked among their copies, together with the lines that earlier
+  batches emitted in the same invoice months: emitted lines go first, then the smallest row
+  id. Only the first copy of a line that wasn't emitted yet is new. Lines whose hash occurs
+  once aren't moved for this;
 * the new lines are written to ``<sink>/batch_id=<n>/invoice_month=<m>/``. A batch that is
   replayed after a failure overwrites its own folder and ignores it when looking for
   earlier copies, so a restart from the streaming checkpoint emits no line twice;
@@ -28,8 +28,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.rules import MERCHANDISE
-from ..operators.cleaning import CLEAN_COLUMNS, DUPLICATE_KEYS, classified_lines, with_duplicate_keys
+from ..operators.cleaning import CLEAN_COLUMNS, classified_lines, ranked_lines, with_duplicate_keys
 from ..operators.sales import month_label, monthly_measures
+from ..plans.months import OPEN_MONTHS
+from ..session import new_work_dir, setting
 from ..sources.tables import STAGING_SCHEMA
 
 MONTH = "invoice_month"
@@ -116,32 +118,29 @@ class LineBatchWriter:
     def __init__(self, sink: str, monthly: str | None = None):
         self.sink = sink.rstrip("/")
         self.monthly = monthly.rstrip("/") if monthly else None
+        self.work = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        firsts = (batch.groupBy(*DUPLICATE_KEYS)
-                  .agg(F.min_by(F.struct(*CLEAN_COLUMNS, MONTH), "source_row_id").alias("_r"))
-                  .select(*[F.col(f"_r.{c}").alias(c) for c in CLEAN_COLUMNS + [MONTH]]))
-        firsts = with_duplicate_keys(firsts)
-        # Used for the month list and the write: kept for the life of this batch only.
-        firsts = firsts.persist()
+        # Read several times: kept for the life of this batch only.
+        lines = batch.persist()
         try:
-            self._write(spark, firsts, batch_id)
+            self._write(batch.sparkSession, lines, batch_id)
         finally:
-            firsts.unpersist()
+            lines.unpersist()
 
-    def _write(self, spark: SparkSession, firsts: DataFrame, batch_id: int) -> None:
+    def _write(self, spark: SparkSession, lines: DataFrame, batch_id: int) -> None:
         # Names of partitions to read. Years have four digits, so the calendar bounds their number.
-        months = [r[0] for r in firsts.select(MONTH).distinct().collect()]
+        months = [r[0] for r in lines.select(MONTH).distinct().collect()]
+        both = lines.withColumn("arrived", F.lit(True))
         earlier = read_or_none(spark, EMITTED_SCHEMA, self.sink)
-        new = firsts
         if earlier is not None and months:
-            seen = with_duplicate_keys(
-                earlier.filter((F.col(BATCH) < batch_id) & _month_filter(months)).select(*CLEAN_COLUMNS))
-            cond = [firsts[k].eqNullSafe(seen[k]) for k in DUPLICATE_KEYS]
-            new = firsts.join(seen, cond, "left_anti")
-        (new.select(*CLEAN_COLUMNS, MONTH).write.mode("overwrite").partitionBy(MONTH)
-         .parquet(f"{self.sink}/{BATCH}={batch_id}"))
+            seen = earlier.filter((F.col(BATCH) < batch_id) & _month_filter(months)).select(*CLEAN_COLUMNS, MONTH)
+            both = both.unionByName(with_duplicate_keys(seen).withColumn("arrived", F.lit(False)))
+        self.work = self.work or new_work_dir(spark, "line-batches")
+        ranked = ranked_lines(both.withColumn("turn", F.struct("arrived", "source_row_id")), "turn", self.work)
+        new = ranked.where("arrived and duplicate_rank = 1").select(*CLEAN_COLUMNS, MONTH)
+        with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_MONTHS)):
+            new.write.mode("overwrite").partitionBy(MONTH).parquet(f"{self.sink}/{BATCH}={batch_id}")
         if self.monthly and months:
             self._refresh_months(spark, months)
 
