@@ -1,7 +1,7 @@
 """Audits of the staging table: profiles, anomalies, free lines, copies, codes and type checks.
 
-All audits read the staging table once, type its values the same way as the clean layer
-and aggregate; none of them changes or removes a row.
+All audits read the staging table once (those of copies twice), type its values the same way
+as the clean layer and aggregate; none of them changes or removes a row.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.rules import category_expr, category_rules
 from ..functions.text import fold, is_blank
 from ..functions.typing import PRICE_PATTERN, QUANTITY_PATTERN, cancellation_flag, typed_lines, valid_datetime_text
-from .cleaning import DUPLICATE_KEYS, with_duplicate_keys, watch_codes
+from .cleaning import DUPLICATE_KEYS, repeated_hashes, watch_codes, with_copy_mark, with_duplicate_keys
 
 MONEY = "decimal(38,4)"
 
@@ -149,9 +149,13 @@ def zero_price_invoice_context(staging: DataFrame) -> DataFrame:
 
 
 def duplicate_groups(staging: DataFrame) -> DataFrame:
-    """Groups of staging lines equal on the eight business columns that hold more than one row."""
+    """Groups of staging lines equal on the eight business columns that hold more than one row.
+
+    Lines are counted by a hash first, so that only those which may repeat are grouped by their text.
+    """
     t = with_duplicate_keys(audit_lines(staging))
-    return (t.groupBy(*DUPLICATE_KEYS).agg(F.count(F.lit(1)).alias("rows"))
+    hashed = t.withColumn("copy_hash", F.xxhash64(*DUPLICATE_KEYS))
+    return (with_copy_mark(hashed, repeated_hashes(t)).where("may_repeat").groupBy(*DUPLICATE_KEYS).agg(F.count(F.lit(1)).alias("rows"))
             .filter(F.col("rows") > 1))
 
 
