@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from test_rules import rules_df, staging
 
 from invoicelens.functions.ranking import assign_positions, band_limits, band_of, rank_within_groups
-from invoicelens.operators import cleaning
+from invoicelens.operators import cleaning, orders, quality
 from invoicelens.operators.cleaning import DUPLICATE_KEYS, classified_lines, rank_copies, with_duplicate_keys
 from invoicelens.operators.sales import exact_median
 
@@ -75,3 +75,28 @@ def test_only_lines_that_may_repeat_are_moved(spark, monkeypatch):
     monkeypatch.setattr(cleaning, "LISTED", 5)  # more repeated lines than the filter may name
     ranks = {r.source_row_id: r.duplicate_rank for r in rank_copies(lines).collect()}
     assert ranks == {i: 1 if i <= 180 else 2 for i in range(1, 201)}
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_staging_copies_are_counted_by_hash_before_their_text_moves(spark):
+    found = quality.duplicate_groups(staging(spark, [{}, {}, {"quantity_raw": "7"}]))
+    assert "hashpartitioning(copy_hash" in plan_of(found)
+    assert [(r.quantity, r.rows) for r in found.collect()] == [(6, 2)]
+
+
+def test_lines_of_a_document_move_once(spark):
+    same = ["0 as date_key", "1L as customer_key", "1L as country_key", "'Standard Transaction' as transaction_status"]
+    lines = spark.range(6).selectExpr(
+        "'536365' as invoice_no", *same, "id % 2 as item_key", "if(id % 2 = 0, 'Merchandise', 'Shipping') as transaction_category",
+        "timestamp_ntz'2010-12-01 08:26:00' as invoice_datetime", "cast(if(id < 2, 0, 3) as decimal(12,4)) as unit_price",
+        "2 as quantity", "cast(if(id < 2, 0, 6) as decimal(18,4)) as line_value").localCheckpoint()
+    customers = spark.sql("select 1L as customer_key, 12345L as customer_id, 'Customer 12345' as customer_label, 1 as is_identified")
+    countries = spark.sql("select 1L as country_key, 'France' as country_name, 0 as is_domestic")
+    summary = orders.order_summary(lines, customers, countries)
+    assert plan_of(summary).count("hashpartitioning(invoice_no") == 1
+    row = summary.collect()[0]
+    assert (row.line_count, row.distinct_items, row.paid_units, row.zero_price_units) == (6, 2, 4, 2)
+    assert (row.gross_merchandise_sales, row.shipping_value, row.total_document_value) == (12, 12, 24)
