@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from test_rules import rules_df, staging
 
-from invoicelens.functions.ranking import assign_positions, band_limits, band_of, rank_within_groups
+from invoicelens.functions.ranking import assign_positions, band_limits, band_of, positions_by_id, rank_within_groups
 from invoicelens.operators import cleaning, orders, quality
 from invoicelens.operators.cleaning import DUPLICATE_KEYS, classified_lines, rank_copies, with_duplicate_keys
 from invoicelens.operators.sales import exact_median
@@ -30,6 +30,23 @@ def test_bands_of_an_empty_table(spark):
     assert band_limits(spark.createDataFrame([], "a int"), [], {"a": F.col("a")}).collect()[0]["a"] == [None] * 4
 
 
+def test_positions_by_id_move_no_row(spark):
+    rnd = random.Random(5)
+    ids = sorted(rnd.sample(range(-3_000, 9_000), 4_000) + [-6_401, -6_400, 20_479, 20_480])
+    rows = spark.createDataFrame([(i,) for i in ids], "id long").repartition(5)
+    placed = positions_by_id(rows, "id", "p")
+    assert {r["id"]: r["p"] for r in placed.collect()} == {i: n for n, i in enumerate(ids, start=1)}
+    plan = placed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Repartition") == 1  # that of the rows themselves
+
+
+def test_positions_by_ids_that_repeat_are_missing_or_lie_far_apart(spark):
+    for ids in ([5, 3, 3, 9], [4, None, 2], [1, 5_000, 10_000, 1 << 62]):
+        rows = spark.createDataFrame([(i,) for i in ids], "id long")
+        placed = positions_by_id(rows, "id", "p", max_blocks=3).orderBy("p").collect()
+        assert [tuple(r) for r in placed] == list(zip(sorted(ids, key=lambda i: (i is not None, i)), range(1, len(ids) + 1)))
+
+
 def test_positions_and_group_ranks(spark):
     rnd = random.Random(3)
     rows = [(i, rnd.choice(["x", "y", None]), rnd.choice([1, 2, None])) for i in range(400)]
