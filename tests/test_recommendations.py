@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from invoicelens.operators.recommendations import next_products, purchases
+from invoicelens.operators.recommendations import next_products, purchases, shared_buyers
 from invoicelens.plans.model import model_for
 
 
@@ -37,6 +37,21 @@ def test_lists_are_full_and_stay_in_the_assortment(spark):
     assert lists == recommended(spark, bought)
 
 
+def test_shared_buyers_are_counted_without_making_each_pair(spark):
+    rng = random.Random(5)
+    bought = sorted({(c, 1 + int(12 * rng.random() ** 2)) for c in range(40) for _ in range(rng.randint(1, 12))})
+    expected = {}
+    for c, a in bought:
+        for d, b in bought:
+            if c == d and a != b:
+                expected[a, b] = expected.get((a, b), 0) + 1
+    rows = spark.createDataFrame(bought, "customer_id long, number long")
+    for dense in (12, 5, 1):
+        assert {(r.number, r.other): r.shared for r in shared_buyers(rows, 12, dense).collect()} == expected
+    plan = shared_buyers(rows, 12)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+
+
 def test_few_or_no_products(spark):
     lists = recommended(spark, {(1, "A"), (1, "B"), (2, "B"), (3, "Z")})
     assert {c: [r.stock_code for r in rows] for c, rows in lists.items()} == {1: ["Z"], 2: ["A", "Z"], 3: ["B", "A"]}
