@@ -142,10 +142,11 @@ class LineBatchWriter:
         with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_MONTHS)):
             new.write.mode("overwrite").partitionBy(MONTH).parquet(f"{self.sink}/{BATCH}={batch_id}")
         if self.monthly and months:
-            self._refresh_months(spark, months)
+            emitted = spark.read.schema(EMITTED_SCHEMA).parquet(self.sink).filter(_month_filter(months))
+            self.refresh(emitted, batch_id)
 
-    def _refresh_months(self, spark: SparkSession, months: list) -> None:
-        emitted = spark.read.schema(EMITTED_SCHEMA).parquet(self.sink).filter(_month_filter(months))
+    def refresh(self, emitted: DataFrame, batch_id: int) -> None:
+        """Bring what is kept by month up to date: ``emitted`` holds all lines of the months that the batch touched."""
         measures = monthly_measures(monthly_rows(emitted))
         (measures.select(*[f.name for f in MONTHLY_SCHEMA.fields]).write
          .option("partitionOverwriteMode", "dynamic").mode("overwrite")

@@ -1,87 +1,71 @@
 """Structured Streaming of order timing: orders per weekday and hour, current after every batch.
 
-A line that repeats an earlier one is dropped by its fingerprint, whenever it arrives. The rest
-update the state kept for their invoice: the earliest minute and the merchandise value of each of
-its documents. From the state before and after a batch follow the cells of the grid that the
-invoice left and entered. Only these changes are added to the grid, so the work of a batch
-depends on its lines, not on what came before.
-
-The grid is written once per batch id, from the one before it. A batch that is replayed after a
-failure writes the same grid again, so a restart counts no order twice.
+The lines that can count for an order are written once each, by month, as ``LineBatchWriter`` does: a
+line that repeats an earlier one changes nothing, whenever it arrives. All lines of an order document
+share a day, so the documents of the months that a batch touches are put together anew from them.
+The grid follows from the documents, which are few next to the lines.
+
+Folders of a batch are named by its id. A batch that is replayed after a failure writes the same
+lines, documents and grid again, so a restart counts no order twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.rules import MERCHANDISE, STANDARD
-from ..operators.cleaning import DUPLICATE_KEYS, classified_lines, with_duplicate_keys
+from ..functions.text import fold
 from ..operators.orders import weekday_names
-from .lines import BATCH, read_or_none
+from .lines import BATCH, MONTH, LineBatchWriter, clean_line_stream, read_or_none
 
-# The documents of an invoice: key, weekday, earliest minute of the day, value in 1/10,000.
-STATE = "document array<string>, weekday array<int>, minute array<int>, value array<decimal(38,0)>"
-CHANGES = "day_of_week_number int, invoice_hour int, change int"
 CELL = ["day_of_week_number", "invoice_hour"]
 GRID = f"day_of_week_number int, invoice_hour int, orders long, {BATCH} long"
+DOCUMENTS = f"invoice_no string, day_of_week_number int, invoice_hour int, is_order boolean, {MONTH} string"
 
 
 def order_lines(lines: DataFrame, code_categories: DataFrame) -> DataFrame:
-    """Standard lines of a staging stream that count for an order document, each distinct line once."""
-    day = F.to_date("invoice_datetime")
-    value = (F.col("quantity") * F.col("unit_price")).try_cast("decimal(18,4)")
-    merchandise = F.when(F.col("transaction_category") == MERCHANDISE, value)
-    rows = with_duplicate_keys(classified_lines(lines, code_categories)).where(
+    """Standard lines of a staging stream that count for an order document."""
+    return clean_line_stream(lines, code_categories).where(
         (F.col("transaction_status") == STANDARD) & F.col("invoice_no").isNotNull() & F.col("stock_code").isNotNull()
         & F.col("country").isNotNull() & F.col("invoice_datetime").isNotNull())
-    # Names in the text keep fields apart; missing fields are left out of it.
-    fingerprint = F.unhex(F.md5(F.to_json(F.struct(*DUPLICATE_KEYS))))
-    return rows.select(
-        fingerprint.alias("fingerprint"), "invoice_no",
-        F.to_json(F.struct(day.alias("day"), "customer_id", "_k_country")).alias("document"),
-        (F.weekday(day) + 1).cast("int").alias("weekday"),
-        (F.hour("invoice_datetime") * 60 + F.minute("invoice_datetime")).cast("int").alias("minute"),
-        (F.coalesce(merchandise, F.lit(0)) * 10_000).cast("long").alias("value"),
-    ).dropDuplicates(["fingerprint"])
-
-
-def cells_of(documents: dict[str, tuple[int, int, int]]) -> set[tuple[int, int]]:
-    """Weekday and hour of each document with merchandise sales."""
-    return {(weekday, minute // 60) for weekday, minute, value in documents.values() if value > 0}
-
-
-def moved_orders(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add new lines to the documents of one invoice; return the grid cells it entered (1) and left (-1)."""
-    documents = {}
-    if state.exists:
-        names, *fields = state.get
-        documents = dict(zip(names, zip(*fields)))
-    before = cells_of(documents)
-    for rows in batches:
-        for name, weekday, minute, value in zip(rows["document"], rows["weekday"], rows["minute"], rows["value"]):
-            _, earliest, total = documents.get(name, (weekday, minute, 0))
-            documents[name] = int(weekday), int(min(earliest, minute)), int(total) + int(value)
-    weekdays, minutes, values = zip(*documents.values())
-    state.update((list(documents), list(weekdays), list(minutes), [Decimal(v) for v in values]))
-    after = cells_of(documents)
-    changes = [(*cell, 1) for cell in after - before] + [(*cell, -1) for cell in before - after]
-    yield pd.DataFrame(changes, columns=[*CELL, "change"])
-
-
-def latest_grid(spark: SparkSession, grid: str, before: int | None = None) -> DataFrame:
-    """The grid written last (before batch ``before``): orders per weekday and hour."""
-    grids = read_or_none(spark, GRID, grid)
+
+
+def order_documents(lines: DataFrame) -> DataFrame:
+    """Weekday and earliest hour of each document, and whether it is an order: one with merchandise sales."""
+    day = F.to_date("invoice_datetime")
+    value = (F.col("quantity") * F.col("unit_price")).try_cast("decimal(18,4)")
+    documents = lines.groupBy("invoice_no", MONTH, day.alias("_day"), "customer_id", fold("country").alias("_k_country")).agg(
+        F.min("invoice_datetime").alias("_first"),
+        F.sum(F.when(F.col("transaction_category") == MERCHANDISE, value)).alias("_sales"))
+    return documents.select("invoice_no", (F.weekday("_day") + 1).cast("int").alias("day_of_week_number"),
+                            F.hour("_first").cast("int").alias("invoice_hour"),
+                            F.coalesce(F.col("_sales") > 0, F.lit(False)).alias("is_order"), MONTH)
+
+
+class OrderTimingWriter(LineBatchWriter):
+    """The ``foreachBatch`` function of the order stream: lines, documents by month and one grid for each batch."""
+
+    def __init__(self, grid: str):
+        super().__init__(f"{grid}/lines", f"{grid}/documents")
+        self.grids = f"{grid}/grids"
+
+    def refresh(self, emitted: DataFrame, batch_id: int) -> None:
+        # Documents that aren't orders are written too, so that each touched month is replaced.
+        (order_documents(emitted).write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+         .partitionBy(MONTH).parquet(self.monthly))
+        documents = emitted.sparkSession.read.schema(DOCUMENTS).parquet(self.monthly)
+        # Cells without orders stay, so that no grid is empty.
+        orders = documents.groupBy(*CELL).agg(F.count_distinct(F.when(F.col("is_order"), F.col("invoice_no"))).alias("orders"))
+        orders.coalesce(1).write.mode("overwrite").parquet(f"{self.grids}/{BATCH}={batch_id}")  # 168 rows at most
+
+
+def latest_grid(spark: SparkSession, grid: str) -> DataFrame:
+    """The grid written last: orders per weekday and hour."""
+    grids = read_or_none(spark, GRID, f"{grid}/grids")
     if grids is None:
         return spark.createDataFrame([], GRID).drop(BATCH)
-    if before is not None:
-        grids = grids.where(F.col(BATCH) < before)
     last = grids.agg(F.max(BATCH)).first()[0]
     return grids.where(F.col(BATCH) == F.lit(last)).drop(BATCH)
 
@@ -89,16 +73,8 @@ def latest_grid(spark: SparkSession, grid: str, before: int | None = None) -> Da
 def start_order_timing(lines: DataFrame, code_categories: DataFrame, grid: str, checkpoint: str,
                        processing_time: str | None = None) -> StreamingQuery:
     """Start the stream that keeps the grid in the folder ``grid``; by default it ends once all lines are read."""
-    def write(changes: DataFrame, batch_id: int) -> None:
-        earlier = latest_grid(changes.sparkSession, grid, batch_id)
-        orders = (earlier.unionByName(changes.select(*CELL, F.col("change").cast("long").alias("orders")))
-                  .groupBy(*CELL).agg(F.sum("orders").alias("orders")))
-        orders.coalesce(1).write.mode("overwrite").parquet(f"{grid}/{BATCH}={batch_id}")  # 168 rows at most
-
-    moves = order_lines(lines, code_categories).groupBy("invoice_no").applyInPandasWithState(
-        moved_orders, CHANGES, STATE, "append", GroupStateTimeout.NoTimeout)
     trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
-    return (moves.writeStream.outputMode("append").foreachBatch(write)
+    return (order_lines(lines, code_categories).writeStream.foreachBatch(OrderTimingWriter(grid))
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 

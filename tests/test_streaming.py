@@ -113,6 +113,8 @@ def test_order_timing_doesnt_depend_on_batches(spark, rules, cuts):
         # Each part is read by a query of its own that goes on from the checkpoint.
         orders.start_order_timing(streams.read_line_stream(spark, f"{work}/arrivals"), code_categories,
                                   f"{work}/grid", f"{work}/checkpoint").awaitTermination()
+    # What came before lies in tables by month, not in a state that holds every line and invoice.
+    assert not os.path.exists(f"{work}/checkpoint/state")
     got = [tuple(r) for r in orders.read_order_timing(spark, f"{work}/grid").collect()]
     # 12.01.2010 was a Tuesday, 12.03.2010 a Friday, 05.01.2011 a Wednesday.
     assert got == [(2, "Tuesday", 8, 2, 1), (3, "Wednesday", 9, 1, 0), (5, "Friday", 11, 1, 0), (5, "Friday", 12, 1, 0)]
