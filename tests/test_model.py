@@ -3,7 +3,9 @@
 import pytest
 from test_rules import rules_df, staging
 
+from invoicelens.operators import fact
 from invoicelens.plans import jobs, model
+from invoicelens.session import setting
 
 
 def write_tables(spark, folder, rows):
@@ -18,8 +20,8 @@ def test_excluded_and_unreadable_lines_are_reported(spark, tmp_path):
     rows = [{}, {"quantity_raw": "3000000000"}, {"quantity_raw": "x"}, {"invoice_date_raw": "31.02.2011 9:00"},
             {"stock_code_raw": "POST", "unit_price_raw": "18"}]
     write_tables(spark, tmp_path, rows)
-    fact = jobs.build_star_schema(spark, str(tmp_path), f"{tmp_path}/model")
-    assert sorted((r.source_row_id, r.quantity) for r in fact.collect()) == [(1, 6), (2, None), (3, None), (5, 6)]
+    lines = jobs.build_star_schema(spark, str(tmp_path), f"{tmp_path}/model")
+    assert sorted((r.source_row_id, r.quantity) for r in lines.collect()) == [(1, 6), (2, None), (3, None), (5, 6)]
 
     def table(name):
         return spark.read.parquet(f"{tmp_path}/model/{name}")
@@ -36,6 +38,18 @@ def test_excluded_and_unreadable_lines_are_reported(spark, tmp_path):
         model.verify_model(built)
 
 
+def test_lines_stay_in_place_when_dimensions_outgrow_the_broadcast_size(spark, tmp_path):
+    write_tables(spark, tmp_path, [{}, {"invoice_no_raw": "536999"}])
+    built = model.model_for(spark, str(tmp_path))
+    # No table is small enough for Spark to broadcast it unasked.
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        keyed = fact.keyed_lines(built.clean, built.dim_item, built.dim_customer, built.dim_country, built.dim_date)
+        assert keyed.count() == 2
+        for lines in (keyed, built.fact_items()):
+            plan = lines._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_new_lines_reach_model_and_published_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [{}])
     assert jobs.validate_fact(spark, str(tmp_path)).first()["fact_rows"] == 1
